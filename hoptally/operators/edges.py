@@ -15,9 +15,13 @@ from hoptally.functions import edge_fields, field, field_count_reason, line_piec
 
 def usable_edges(edges: DataFrame, user: str = "user_id", follower: str = "follower_id") -> DataFrame:
     """Edge rows with both endpoints present, as ``(user_id, follower_id)``; repeats kept."""
-    return edges.where(F.col(user).isNotNull() & F.col(follower).isNotNull()).select(
-        F.col(user).alias("user_id"), F.col(follower).alias("follower_id")
-    )
+    # Renames only where needed: the same scan, filter and de-duplication then
+    # plan identically in every branch of a query, and Spark reuses one shuffle.
+    cols = [
+        F.col(user) if user == "user_id" else F.col(user).alias("user_id"),
+        F.col(follower) if follower == "follower_id" else F.col(follower).alias("follower_id"),
+    ]
+    return edges.where(F.col(user).isNotNull() & F.col(follower).isNotNull()).select(*cols)
 
 
 def distinct_edge_pairs(edges: DataFrame) -> DataFrame:

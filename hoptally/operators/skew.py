@@ -11,17 +11,16 @@ larger side is split into ``salts`` buckets by a hash of its other endpoint
 and the smaller side is replicated to every bucket, so the hub's output is
 spread over ``salts`` tasks and every path is still produced exactly once.
 
-The hub table is broadcast, and its size is bounded by construction: a key is
-a hub only when it carries at least ``1 / max_hubs`` of all join output, so
-there are never more than ``max_hubs`` of them.
+The hub table is broadcast, and its size is bounded by construction: only
+the ``max_hubs`` keys of largest output are hubs, so every other key
+carries at most ``1 / max_hubs`` of all join output.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Target join output rows per task for one hub.
 DEFAULT_PATHS_PER_TASK = 4_000_000
@@ -31,6 +30,15 @@ DEFAULT_MAX_HUBS = 10_000
 DEFAULT_MAX_SALTS = 4096
 
 
+HUBS = T.StructType(
+    [
+        T.StructField("v", T.StringType()),
+        T.StructField("salts", T.IntegerType()),
+        T.StructField("split_left", T.BooleanType()),
+    ]
+)
+
+
 def key_fanout(left: DataFrame, right: DataFrame) -> DataFrame:
     """Per join key ``v``: ``left_rows``, ``right_rows`` and ``paths`` (their product)."""
     lc = left.groupBy("v").agg(F.count(F.lit(1)).alias("left_rows"))
@@ -47,21 +55,33 @@ def hub_table(
 ) -> DataFrame:
     """Hubs of a path join with their bucket count and which side gets split.
 
+    A hub is one of the ``max_hubs`` keys of largest output among those with
+    more than ``paths_per_task`` output rows. Any other key then yields at
+    most ``1 / max_hubs`` of the whole join output, or at most one task's
+    worth. The hubs are found by one distributed top-k job and come back as a
+    small local table of at most ``max_hubs`` rows, so the join that uses it
+    broadcasts a bounded table and does not recompute the key counts.
+
     Output: ``v``, ``salts`` (>= 2), ``split_left`` (true when the left side
-    of ``v`` is the larger). At most ``max_hubs`` rows.
+    of ``v`` is the larger).
     """
     fanout = key_fanout(left, right)
-    total = fanout.agg(F.sum("paths")).first()[0] or 0
-    threshold = max(paths_per_task, math.ceil(total / max_hubs))
-    return fanout.where(F.col("paths") > F.lit(threshold)).select(
-        "v",
-        F.greatest(
-            F.lit(2), F.least(F.ceil(F.col("paths") / F.lit(paths_per_task)), F.lit(max_salts))
+    rows = (
+        fanout.where(F.col("paths") > F.lit(paths_per_task))
+        .orderBy(F.col("paths").desc(), F.col("v"))
+        .limit(max_hubs)
+        .select(
+            "v",
+            F.greatest(
+                F.lit(2), F.least(F.ceil(F.col("paths") / F.lit(paths_per_task)), F.lit(max_salts))
+            )
+            .cast("int")
+            .alias("salts"),
+            (F.col("left_rows") >= F.col("right_rows")).alias("split_left"),
         )
-        .cast("int")
-        .alias("salts"),
-        (F.col("left_rows") >= F.col("right_rows")).alias("split_left"),
+        .collect()
     )
+    return left.sparkSession.createDataFrame(rows, HUBS)
 
 
 def _salted(side: DataFrame, hubs: DataFrame, other_end: str, split_here: bool) -> DataFrame:

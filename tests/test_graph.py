@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import edges_df
 
 import models
@@ -102,6 +103,22 @@ def test_hub_is_salted_without_changing_paths(spark):
     assert reach["H"] == 100 and all(reach[f"u{j}"] == 101 for j in range(20))
 
 
+def test_hub_table_keeps_only_the_largest_hubs(spark):
+    from hoptally.operators.skew import hub_table
+
+    # Three hubs of different fan-out; only two may be salted.
+    rows = []
+    for name, n in [("H1", 40), ("H2", 30), ("H3", 20)]:
+        rows += [(name, f"{name}f{i}") for i in range(n)] + [(f"{name}u{j}", name) for j in range(10)]
+    df = edges_df(spark, rows)
+    left = df.select(F.col("follower_id").alias("v"))
+    right = df.select(F.col("user_id").alias("v"))
+    hubs = {r.v: (r.salts, r.split_left) for r in hub_table(left, right, paths_per_task=100, max_hubs=2).collect()}
+    assert hubs == {"H1": (4, False), "H2": (3, False)}
+    salted = G.two_hop_join(df, paths_per_task=100, max_hubs=2)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, G.two_hop_join(df, salt=False).collect()))
+
+
 def test_top_reach_ladder_and_ties(spark):
     ladder = [(f"u{i:02d}", f"f{j}") for i in range(1, 13) for j in range(i)]
     got = [(r.user_id, r.reach, r.rank) for r in G.top_reach(edges_df(spark, ladder)).orderBy("rank").collect()]
