@@ -61,6 +61,46 @@ def top_words_per_file(
     )
 
 
+def bigram_counts(lines: DataFrame, value: str = "value") -> DataFrame:
+    """``first, second, pair_count``: how often token ``second`` directly follows ``first``.
+
+    Pairs are taken within each stored value, in token order. Each row's
+    pairs are built with array functions in the scan stage, so the only
+    shuffle is the partial-then-final count.
+    """
+    t = F.col("_tokens")
+    n = F.greatest(F.size(t) - 1, F.lit(0))
+    pairs = F.zip_with(
+        F.slice(t, 1, n),
+        F.slice(t, 2, n),
+        lambda a, b: F.struct(a.alias("first"), b.alias("second")),
+    )
+    # The token array is projected once, so the split runs once per value.
+    return (
+        lines.select(tokens(value).alias("_tokens"))
+        .select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
+        .agg(F.count(F.lit(1)).alias("pair_count"))
+    )
+
+
+def top_words_by_collection(
+    lines: DataFrame, k: int = 10, file_col: str = "file_path", value: str = "value"
+) -> DataFrame:
+    """``collection, word, word_count, rank``: each collection's k most frequent tokens.
+
+    Counts are aggregated per ``(collection, word)`` first; the ranking then
+    keeps at most k rows per collection in every map task before its shuffle,
+    so a large collection never sends its whole vocabulary to one task.
+    """
+    counts = (
+        words(lines, value, (file_col,))
+        .groupBy(collection_of(file_col).alias("collection"), "word")
+        .agg(F.count(F.lit(1)).alias("word_count"))
+    )
+    return top_k_per_group(counts, ["collection"], "word", "word_count", k)
+
+
 def word_counts_by_collection(
     lines: DataFrame, file_col: str = "file_path", value: str = "value"
 ) -> DataFrame:

@@ -35,6 +35,16 @@ def word_counts_by_collection(spark: SparkSession, tables_dir: str) -> DataFrame
     return X.word_counts_by_collection(_corpus(spark, tables_dir))
 
 
+def word_bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequencies of adjacent token pairs within each corpus line."""
+    return X.bigram_counts(_corpus(spark, tables_dir))
+
+
+def top_words_by_collection(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each corpus collection's k most frequent tokens."""
+    return X.top_words_by_collection(_corpus(spark, tables_dir), k)
+
+
 def word_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per token, the number of files holding it and its total count."""
     return X.word_document_counts(_corpus(spark, tables_dir))
@@ -133,6 +143,25 @@ SELECT collection, word, count(*) AS word_count FROM wc GROUP BY collection, wor
 UNION ALL
 SELECT NULL, word, count(*) FROM wc GROUP BY word"""
 
+WORD_BIGRAM_COUNTS_SQL = """
+WITH t AS (
+  SELECT list_filter(regexp_split_to_array(value, '[ \\t\\n\\r\\f]+'), lambda x: x <> '') AS words
+  FROM corpus_lines WHERE value IS NOT NULL
+),
+p AS (SELECT words, unnest(generate_series(1, len(words) - 1)) AS i FROM t)
+SELECT words[i] AS first, words[i + 1] AS second, count(*) AS pair_count FROM p GROUP BY 1, 2"""
+
+TOP_WORDS_BY_COLLECTION_SQL = _TOKENS_SQL + """
+SELECT * FROM (
+  SELECT collection, word, count(*) AS word_count,
+         CAST(row_number() OVER (PARTITION BY collection ORDER BY count(*) DESC, word) AS INTEGER) AS rank
+  FROM (
+    SELECT CASE WHEN len(string_split(file_path, '/')) >= 3 THEN string_split(file_path, '/')[2] ELSE '' END
+           AS collection, word
+    FROM w
+  ) GROUP BY collection, word
+) WHERE rank <= 10"""
+
 WORD_DOCUMENT_COUNTS_SQL = _TOKENS_SQL + """
 SELECT word, count(DISTINCT file_path) AS files, count(*) AS occurrences FROM w GROUP BY word"""
 

@@ -86,3 +86,38 @@ def test_repeated_lines_ignore_unicode_blank_values(spark):
     )
     got = [(r.value, r.files, r.occurrences) for r in X.repeated_lines(df).collect()]
     assert got == [("boiler", 2, 3)]
+
+
+def test_bigram_counts_match_brute_force(spark):
+    import re
+    from collections import Counter
+
+    values = [SAMPLE, None, "", "   ", "solo", "a b a b a", "a\tb\n a"]
+    want = Counter()
+    for v in values:
+        if v is None:
+            continue
+        t = [w for w in re.split(r"[ \t\n\r\f]+", v) if w]
+        want.update(zip(t, t[1:]))
+    got = {(r.first, r.second): r.pair_count for r in X.bigram_counts(lines_df(spark, values)).collect()}
+    assert got == dict(want)
+
+
+def test_top_words_by_collection_ranks_within_each_collection(spark):
+    df = spark.createDataFrame(
+        [
+            (0, "corpus/news/a.txt", 1, "b b a c"),
+            (1, "corpus/news/b.txt", 1, "a c c"),
+            (2, "corpus/fiction/c.txt", 1, "z y y"),
+            (3, "top.txt", 1, "q"),
+        ],
+        "line_id long, file_path string, line_no long, value string",
+    )
+    got = sorted(tuple(r) for r in X.top_words_by_collection(df, k=2).collect())
+    assert got == [
+        ("", "q", 1, 1),
+        ("fiction", "y", 2, 1),
+        ("fiction", "z", 1, 2),
+        ("news", "a", 2, 2),
+        ("news", "c", 3, 1),
+    ]
