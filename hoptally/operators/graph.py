@@ -15,7 +15,7 @@ per user gather an array, after de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptally.operators.edges import distinct_edge_pairs
@@ -320,3 +320,21 @@ def reach_first_period(edges: DataFrame, period: str, **skew) -> DataFrame:
         .groupBy("user_id", "member")
         .agg(F.min("p").alias(period))
     )
+
+
+def reach_growth(edges: DataFrame, period: str, **skew) -> DataFrame:
+    """``user_id, <period>, gained, reach``: members each user gained per period, and reach after it.
+
+    Only periods in which a user gained members have a row. The running sum
+    is a window per user over at most one row per period, so a user with a
+    huge reach still contributes only one row per period to it.
+    """
+    per_user = Window.partitionBy("user_id").orderBy(period).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        reach_first_period(edges, period, **skew)
+        .groupBy("user_id", period)
+        .agg(F.count(F.lit(1)).alias("gained"))
+        .withColumn("reach", F.sum("gained").over(per_user).cast("bigint"))
+    )

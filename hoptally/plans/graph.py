@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoptally.functions import utc_month
+from hoptally.functions import utc_day, utc_month
 
 from hoptally.operators import edges as E
 from hoptally.operators import graph as G
@@ -117,6 +117,14 @@ def follow_back_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.follow_back_counts(_edges(spark, tables_dir))
 
 
+def reach_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and UTC load day, the reach members first gained that day and the reach after it."""
+    records = read_table(spark, tables_dir, "follow_edges").select(
+        "user_id", "follower_id", utc_day("loaded_at").alias("day")
+    )
+    return G.reach_growth(records, "day")
+
+
 def distinct_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """De-duplicated edges with first load time and copy count, stored as a table and read back."""
     out = fresh_dir(spark, "distinct-edges")
@@ -347,6 +355,24 @@ SELECT * FROM (
   FROM c
 ) WHERE rank <= 10"""
 
+REACH_GROWTH_DAILY_SQL = """
+WITH e AS (
+  SELECT user_id, follower_id, min(CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)) AS d
+  FROM follow_edges WHERE user_id IS NOT NULL AND follower_id IS NOT NULL GROUP BY 1, 2
+),
+p AS (
+  SELECT user_id, member, min(d) AS d FROM (
+    SELECT user_id, follower_id AS member, d FROM e
+    UNION ALL
+    SELECT a.user_id, b.follower_id, greatest(a.d, b.d) FROM e a JOIN e b ON a.follower_id = b.user_id
+  ) GROUP BY 1, 2
+),
+g AS (SELECT user_id, d AS day, count(*) AS gained FROM p GROUP BY 1, 2)
+SELECT user_id, day, gained,
+       CAST(sum(gained) OVER (PARTITION BY user_id ORDER BY day
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS reach
+FROM g"""
+
 DISTINCT_EDGES_SQL = """
 SELECT user_id, follower_id, min(loaded_at) AS first_loaded_at, count(*) AS copies
 FROM follow_edges WHERE user_id IS NOT NULL AND follower_id IS NOT NULL GROUP BY 1, 2"""

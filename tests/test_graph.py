@@ -148,3 +148,22 @@ def test_top_reach_overlap_pairs(spark):
     pairs = [("A", "x"), ("A", "y"), ("B", "y"), ("B", "z")]
     got = [tuple(r) for r in G.top_reach_overlap(edges_df(spark, pairs), k=10).collect()]
     assert got == [("A", "B", 1, 3, 1 / 3)]
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_reach_growth_matches_reach_recomputed_each_day(spark, seed):
+    rng = random.Random(seed)
+    users = [f"u{i}" for i in range(12)]
+    # Made-up dated follow records, with repeats delivered on later days.
+    rows = [(rng.choice(users), rng.choice(users), rng.randrange(6)) for _ in range(60)]
+    rows += [(u, f, d + 2) for u, f, d in rows[:10]]
+    df = spark.createDataFrame(rows, "user_id string, follower_id string, day int")
+    got = {(r.user_id, r.day): (r.gained, r.reach) for r in G.reach_growth(df, "day").collect()}
+    want, before = {}, {}
+    for day in sorted({d for _, _, d in rows}):
+        now = {u: len(r) for u, r in models.reach_sets([(u, f) for u, f, d in rows if d <= day]).items()}
+        for u, n in now.items():
+            if n > before.get(u, 0):
+                want[(u, day)] = (n - before.get(u, 0), n)
+        before = now
+    assert got == want
