@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hoptally.operators.edges import distinct_edge_pairs
 from hoptally.operators.relational import gather_sorted, top_k, top_k_per_group
-from hoptally.operators.skew import two_hop_paths
+from hoptally.operators.skew import path_join, two_hop_paths
 
 
 def follower_sets(edges: DataFrame) -> DataFrame:
@@ -248,55 +248,119 @@ def follow_suggestions(edges: DataFrame, k: int = 5, **skew) -> DataFrame:
     ).select("user_id", "rank", "suggested_id", "paths")
 
 
-def reach_members_of(edges: DataFrame, users: DataFrame) -> DataFrame:
+def reach_members_of(edges: DataFrame, users: DataFrame, **skew) -> DataFrame:
     """Distinct ``(user_id, member)`` reach pairs of the given ``users`` only.
 
     ``users`` (one ``user_id`` column) must be small, such as a top-k list:
-    it is broadcast to restrict the first hop before any join.
+    it is broadcast to restrict the first hop before any join. The second hop
+    goes through the salted path join, so a hub among their followers is
+    spread over several tasks.
     """
     d = distinct_edge_pairs(edges)
     first = d.join(F.broadcast(users.select("user_id").distinct()), "user_id")
-    second = first.select("user_id", F.col("follower_id").alias("v")).join(
-        d.select(F.col("user_id").alias("v"), "follower_id"), "v"
+    second = path_join(
+        first.select(F.col("user_id").alias("u"), F.col("follower_id").alias("v")),
+        d.select(F.col("user_id").alias("v"), F.col("follower_id").alias("w")),
+        **skew,
     )
     return (
         first.select("user_id", F.col("follower_id").alias("member"))
-        .unionByName(second.select("user_id", F.col("follower_id").alias("member")))
+        .unionByName(second.select(F.col("u").alias("user_id"), F.col("w").alias("member")))
         .distinct()
     )
 
 
-def top_reach_overlap(edges: DataFrame, k: int = 10, **skew) -> DataFrame:
-    """``user_a, user_b, shared, union_size, jaccard`` for each pair of the k users of largest reach.
+# Largest k for which overlaps are counted through membership bit masks: at
+# most 2**k distinct masks, so the mask table stays small.
+MAX_MASK_USERS = 16
 
-    Every member belongs to at most k of the restricted reach sets, so the
-    self-join on member emits at most k*(k-1)/2 rows per member.
-    """
-    top = top_reach(edges, k, **skew).select("user_id", F.col("reach"))
-    members = reach_members_of(edges, top)
+
+def _member_self_join_overlap(members: DataFrame) -> DataFrame:
+    """``user_a, user_b, shared`` by joining the restricted members with themselves."""
     a = members.select(F.col("user_id").alias("user_a"), "member")
     b = members.select(F.col("user_id").alias("user_b"), "member")
-    shared = (
+    return (
         a.join(b, "member")
         .where(F.col("user_a") < F.col("user_b"))
         .groupBy("user_a", "user_b")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    ta = top.select(F.col("user_id").alias("user_a"), F.col("reach").alias("reach_a"))
-    tb = top.select(F.col("user_id").alias("user_b"), F.col("reach").alias("reach_b"))
-    pairs = ta.join(tb, F.col("user_a") < F.col("user_b"))
-    return (
-        pairs.join(shared, ["user_a", "user_b"], "left")
-        .select(
-            "user_a",
-            "user_b",
-            F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared"),
-            (F.col("reach_a") + F.col("reach_b") - F.coalesce("shared", F.lit(0)))
-            .cast("bigint")
-            .alias("union_size"),
+
+
+def _mask_overlap(members: DataFrame, top: DataFrame) -> DataFrame:
+    """``user_a, user_b, shared`` for every pair of ``top`` users, zeros included.
+
+    Each member gets one bit mask of the top users whose reach holds it (bit
+    ``rank - 1``), so members are grouped once and then counted per mask:
+    at most ``2**k`` rows. Every pair of set bits of a mask shares that
+    mask's members. A mask of all top users with no members adds every
+    pair, so pairs that share nothing still appear.
+    """
+    ranked = F.broadcast(top.select("user_id", "rank"))
+    def bit_of(rank):
+        return F.call_function("shiftleft", F.lit(1).cast("long"), rank - 1)
+
+    bit = bit_of(F.col("rank"))
+    masks = (
+        members.join(ranked, "user_id")
+        .groupBy("member")
+        .agg(F.bit_or(bit).alias("mask"))
+        .groupBy("mask")
+        .agg(F.count(F.lit(1)).alias("members"))
+    )
+    every_pair = top.agg(F.bit_or(bit).alias("mask")).select("mask", F.lit(0).cast("long").alias("members"))
+    bits = F.filter(
+        F.sequence(F.lit(1), F.lit(MAX_MASK_USERS)),
+        lambda r: F.col("mask").bitwiseAND(bit_of(r)) != 0,
+    )
+    pairs = F.flatten(
+        F.transform(
+            bits, lambda i: F.transform(F.filter(bits, lambda j: j > i), lambda j: F.struct(i.alias("i"), j.alias("j")))
         )
-        .withColumn("jaccard", F.col("shared") / F.col("union_size"))
     )
+    by_rank = (
+        masks.unionByName(every_pair)
+        .select(F.explode(pairs).alias("p"), "members")
+        .groupBy(F.col("p.i").alias("rank_i"), F.col("p.j").alias("rank_j"))
+        .agg(F.sum("members").alias("shared"))
+    )
+    ti = top.select(F.col("rank").alias("rank_i"), F.col("user_id").alias("user_i"))
+    tj = top.select(F.col("rank").alias("rank_j"), F.col("user_id").alias("user_j"))
+    return by_rank.join(F.broadcast(ti), "rank_i").join(F.broadcast(tj), "rank_j").select(
+        F.least("user_i", "user_j").alias("user_a"),
+        F.greatest("user_i", "user_j").alias("user_b"),
+        "shared",
+    )
+
+
+def top_reach_overlap(edges: DataFrame, k: int = 10, **skew) -> DataFrame:
+    """``user_a, user_b, shared, union_size, jaccard`` for each pair of the k users of largest reach.
+
+    The k-row ranking is computed once. With k up to ``MAX_MASK_USERS`` the
+    shared counts come from membership bit masks, one row per member and
+    then at most ``2**k`` rows; larger k joins the restricted members with
+    themselves, which emits at most k*(k-1)/2 rows per member.
+    """
+    # The ranking has at most k rows and feeds every later step: it is
+    # computed once and used as a small local table, not re-derived per use.
+    top = edges.sparkSession.createDataFrame(
+        top_reach(edges, k, **skew).collect(), "user_id string, reach bigint, rank int"
+    )
+    members = reach_members_of(edges, top, **skew)
+    ta = top.select(F.col("user_id").alias("user_a"), F.col("reach").alias("reach_a"))
+    tb = top.select(F.col("user_id").alias("user_b"), F.col("reach").alias("reach_b"))
+    if k <= MAX_MASK_USERS:
+        # Every pair is present already, shared or not.
+        scored = _mask_overlap(members, top).join(F.broadcast(ta), "user_a").join(F.broadcast(tb), "user_b")
+    else:
+        pairs = ta.join(tb, F.col("user_a") < F.col("user_b"))
+        scored = pairs.join(_member_self_join_overlap(members), ["user_a", "user_b"], "left")
+    return scored.select(
+        "user_a",
+        "user_b",
+        F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared"),
+        (F.col("reach_a") + F.col("reach_b") - F.coalesce("shared", F.lit(0))).cast("bigint").alias("union_size"),
+    ).withColumn("jaccard", F.col("shared") / F.col("union_size"))
 
 
 def reach_first_period(edges: DataFrame, period: str, **skew) -> DataFrame:

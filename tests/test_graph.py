@@ -167,3 +167,21 @@ def test_reach_growth_matches_reach_recomputed_each_day(spark, seed):
                 want[(u, day)] = (n - before.get(u, 0), n)
         before = now
     assert got == want
+
+
+@pytest.mark.parametrize("k", [5, 10, 20])
+def test_top_reach_overlap_matches_brute_force_for_mask_and_join_routes(spark, k):
+    rng = random.Random(k)
+    users = [f"u{i:02d}" for i in range(30)]
+    pairs = [(rng.choice(users), rng.choice(users)) for _ in range(120)]
+    reach = models.reach_sets(pairs)
+    top = sorted(reach, key=lambda u: (-len(reach[u]), u.encode()))[:k]
+    want = {}
+    for a in top:
+        for b in top:
+            if a < b:
+                shared = len(reach[a] & reach[b])
+                union = len(reach[a] | reach[b])
+                want[(a, b)] = (shared, union, shared / union)
+    got = {(r.user_a, r.user_b): (r.shared, r.union_size, r.jaccard) for r in G.top_reach_overlap(edges_df(spark, pairs), k=k).collect()}
+    assert got == want
