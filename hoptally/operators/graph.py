@@ -402,3 +402,36 @@ def reach_growth(edges: DataFrame, period: str, **skew) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("gained"))
         .withColumn("reach", F.sum("gained").over(per_user).cast("bigint"))
     )
+
+
+def reach_counts_within(edges: DataFrame, group: str, **skew) -> DataFrame:
+    """``<group>, user_id, reach``: two-hop reach counted from each group's own edges only.
+
+    Paths never cross groups: the join key is the pair (group, intermediate
+    user), so the path join, its hub salting and the pair de-duplication all
+    run once for every group together.
+    """
+    d = (
+        edges.where(F.col(group).isNotNull() & F.col("user_id").isNotNull() & F.col("follower_id").isNotNull())
+        .select(group, "user_id", "follower_id")
+        .distinct()
+    )
+    left = d.select(
+        F.col(group).alias("g"),
+        F.col("user_id").alias("u"),
+        F.struct(F.col(group).alias("g"), F.col("follower_id").alias("id")).alias("v"),
+    )
+    right = d.select(
+        F.struct(F.col(group).alias("g"), F.col("user_id").alias("id")).alias("v"),
+        F.col("follower_id").alias("w"),
+    )
+    second = path_join(left, right, **skew).select(
+        F.col("g").alias(group), F.col("u").alias("user_id"), F.col("w").alias("member")
+    )
+    direct = d.select(group, "user_id", F.col("follower_id").alias("member"))
+    return (
+        direct.unionByName(second)
+        .distinct()
+        .groupBy(group, "user_id")
+        .agg(F.count(F.lit(1)).alias("reach"))
+    )

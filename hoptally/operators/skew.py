@@ -81,7 +81,9 @@ def hub_table(
         )
         .collect()
     )
-    return left.sparkSession.createDataFrame(rows, HUBS)
+    # The key keeps the join key's type, which may be a struct of several columns.
+    schema = T.StructType([T.StructField("v", fanout.schema["v"].dataType), *HUBS.fields[1:]])
+    return left.sparkSession.createDataFrame(rows, schema)
 
 
 def _salted(side: DataFrame, hubs: DataFrame, other_end: str, split_here: bool) -> DataFrame:

@@ -117,6 +117,12 @@ def follow_back_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.follow_back_counts(_edges(spark, tables_dir))
 
 
+def reach_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-hop reach sizes from the edges of each source file alone, to compare deliveries."""
+    records = read_table(spark, tables_dir, "follow_edges").select("source_file", "user_id", "follower_id")
+    return G.reach_counts_within(records, "source_file")
+
+
 def reach_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and UTC load day, the reach members first gained that day and the reach after it."""
     records = read_table(spark, tables_dir, "follow_edges").select(
@@ -355,6 +361,19 @@ SELECT * FROM (
   FROM c
 ) WHERE rank <= 10"""
 
+REACH_PER_SOURCE_FILE_SQL = """
+WITH e AS (
+  SELECT DISTINCT source_file, user_id, follower_id FROM follow_edges
+  WHERE user_id IS NOT NULL AND follower_id IS NOT NULL AND source_file IS NOT NULL
+),
+p AS (
+  SELECT source_file, user_id, follower_id AS member FROM e
+  UNION
+  SELECT a.source_file, a.user_id, b.follower_id
+  FROM e a JOIN e b ON a.source_file = b.source_file AND a.follower_id = b.user_id
+)
+SELECT source_file, user_id, count(*) AS reach FROM p GROUP BY 1, 2"""
+
 REACH_GROWTH_DAILY_SQL = """
 WITH e AS (
   SELECT user_id, follower_id, min(CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)) AS d

@@ -185,3 +185,20 @@ def test_top_reach_overlap_matches_brute_force_for_mask_and_join_routes(spark, k
                 want[(a, b)] = (shared, union, shared / union)
     got = {(r.user_a, r.user_b): (r.shared, r.union_size, r.jaccard) for r in G.top_reach_overlap(edges_df(spark, pairs), k=k).collect()}
     assert got == want
+
+
+def test_reach_within_groups_never_crosses_groups_and_salts_hubs(spark):
+    rng = random.Random(5)
+    users = [f"u{i}" for i in range(10)]
+    rows = [(rng.choice("ab"), rng.choice(users), rng.choice(users)) for _ in range(80)]
+    # A hub in file "a" that also appears, with few edges, in file "b".
+    rows += [("a", "H", f"f{i}") for i in range(30)] + [("a", f"g{j}", "H") for j in range(10)]
+    rows += [("b", "H", "f0"), ("b", "g0", "H"), ("b", None, "H")]
+    df = spark.createDataFrame(rows, "source_file string, user_id string, follower_id string")
+    want = {}
+    for g in "ab":
+        for u, r in models.reach_sets([(x, y) for f, x, y in rows if f == g]).items():
+            want[(g, u)] = len(r)
+    for kwargs in [{}, {"paths_per_task": 50, "max_hubs": 3}]:
+        got = {(r.source_file, r.user_id): r.reach for r in G.reach_counts_within(df, "source_file", **kwargs).collect()}
+        assert got == want
