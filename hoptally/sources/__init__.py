@@ -11,13 +11,14 @@ from hoptally.sources.sinks import (
 )
 from hoptally.sources.tables import SCHEMAS, read_table, table_path
 from hoptally.sources.text_files import read_lines, read_numbered_lines
-from hoptally.sources.workspace import fresh_dir, shared_dir
+from hoptally.sources.workspace import fresh_dir, materialize, shared_dir
 
 __all__ = [
     "REFUSE_EXISTING",
     "REPLACE",
     "SCHEMAS",
     "fresh_dir",
+    "materialize",
     "read_lines",
     "read_numbered_lines",
     "read_parquet",
