@@ -14,6 +14,14 @@ from pyspark.sql import types as T
 from hoptally.sources.workspace import materialize
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _nth_in_run(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each element's 0-based occurrence number, with the distinct keys and their counts."""
     order = np.argsort(keys, kind="stable")
@@ -26,13 +34,14 @@ def _nth_in_run(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def number_in_groups(df: DataFrame, group: str, position: str) -> DataFrame:
     """``df`` with ``position``: 0, 1, 2, ... without gaps among the rows of each ``group``.
 
-    ``group`` is a non-null integer column. Every task numbers the rows it
+    ``group`` is a non-null integer column. An existing column named ``position`` is replaced. Every task numbers the rows it
     streams, group by group; the numbered rows are stored once, and each
     task's offset is a prefix sum over one row per task and group. A group of
     any size stays spread over the tasks that read it.
     """
+    task_id, nth_in_task = unused_name(df, "_task"), unused_name(df, "_nth")
     schema = T.StructType(
-        [*df.schema.fields, T.StructField("_task", T.IntegerType()), T.StructField("_nth", T.LongType())]
+        [*df.schema.fields, T.StructField(task_id, T.IntegerType()), T.StructField(nth_in_task, T.LongType())]
     )
     column = df.columns.index(group)
 
@@ -50,11 +59,15 @@ def number_in_groups(df: DataFrame, group: str, position: str) -> DataFrame:
             )
 
     numbered = materialize(df.mapInArrow(count_up, schema), "numbered-rows")
-    sizes = numbered.groupBy(group, "_task").agg((F.max("_nth") + 1).alias("_rows"))
-    before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy(group, task_id).agg((F.max(nth_in_task) + 1).alias("rows_here"))
+    before = Window.partitionBy(group).orderBy(task_id).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        group, "_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+        F.col(group).alias("in_group"),
+        F.col(task_id).alias("by_task"),
+        F.coalesce(F.sum("rows_here").over(before), F.lit(0)).alias("rows_before"),
     )
-    return numbered.join(offsets, [group, "_task"]).select(
-        *df.columns, (F.col("_nth") + F.col("_offset")).alias(position)
+    same = (numbered[group] == offsets["in_group"]) & (numbered[task_id] == offsets["by_task"])
+    return numbered.join(offsets, same).select(
+        *(numbered[c] for c in df.columns if c.lower() != position.lower()),
+        (numbered[nth_in_task] + offsets["rows_before"]).alias(position),
     )
