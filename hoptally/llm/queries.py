@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptally.llm import exact_dedup, html_text, mixing, packing, quality, sharding, simhash
+from hoptally.llm import exact_dedup, html_text, mixing, packing, quality, repeated_text, sharding, simhash
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
@@ -113,3 +113,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"), "doc_id", "text")
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 or more that occur again."""
+    kept = repeated_text.without_repeats(table(spark, tables_dir, "documents"), "doc_id", "text")
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,11 +1,4 @@
-"""Token ids of whole texts, from a byte-level BPE rank file.
-
-Byte-level BPE never merges across the start of a word, and a single space
-between two words belongs to the word after it. A text whose white space is
-all of that kind can therefore be encoded word by word, and words repeat: a
-bounded cache of encoded words makes the common case a dictionary lookup.
-Any other text is encoded in one piece. Both ways give the same ids.
-"""
+"""Token ids of whole texts, from a byte-level BPE rank file."""
 
 from __future__ import annotations
 
@@ -13,17 +6,16 @@ import base64
 import os
 import re
 
-import numpy as np
 import tiktoken
 
-# The split pattern that belongs to the rank file's vocabulary.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# Words remembered per task; the cache starts afresh when it is full.
-CACHED_WORDS = 400_000
-
-# A space that is not alone between two words: at an end of the text or beside other white space.
-_OPEN_SPACE = re.compile(r"^ | $| \s|[^\S ] ")
+# The pattern that splits texts for this vocabulary, up to its last part.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
+# White space goes in one piece, but for the last character before a word.
+ANY_SPACE = r"\s+(?!\S)|\s+"
+# The same where no two white-space characters meet; without the look-ahead it runs half as long again.
+SINGLE_SPACE = r"\s"
+ADJACENT_SPACE = re.compile(r"\s\s")
 
 
 def rank_file(tokenizer_dir: str | None = None) -> str:
@@ -31,38 +23,18 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-class _Words(dict):
-    """Encoded words by text, each encoded with ``prefix`` before it."""
-
-    def __init__(self, encode, prefix: str):
-        super().__init__()
-        self._encode, self._prefix = encode, prefix
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(self._prefix + word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
-
 class TokenEncoder:
     """Encodes texts to little-endian unsigned 32-bit token ids; special-token strings are ordinary text."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding(
-            "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        self._any, self._single = (
+            tiktoken.Encoding("byte-bpe", pat_str=WORDS + space, mergeable_ranks=ranks, special_tokens={})
+            for space in (ANY_SPACE, SINGLE_SPACE)
         )
-        self._words = _Words(self._whole, " ")
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as bytes, four per id."""
-        if _OPEN_SPACE.search(text):
-            return self._whole(text)
-        first, *rest = text.split(" ")
-        return self._whole(first) + b"".join(map(self._words.__getitem__, rest))
+        encoding = self._any if ADJACENT_SPACE.search(text) else self._single
+        return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
