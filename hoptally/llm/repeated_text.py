@@ -120,6 +120,8 @@ def repeated_windows(
     tied = np.arange(len(owner))
     cuts = [length * i // BLOCKS for i in range(BLOCKS + 1)]
     for begin, end in zip(cuts, cuts[1:]):
+        if not len(tied):
+            break
         name = mixed(name * MIX + rolling(suffix[tied] + begin, end - begin))
         order = np.argsort(name)
         equal = np.concatenate(([False], name[order][1:] == name[order][:-1], [False]))
