@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from hoptally.functions import utc_day
 
-# A record is late when followed_at lies more than this many days before loaded_at.
-LATE_AFTER_DAYS = 7
+# A record is late when followed_at lies more than seven days of 24 hours before loaded_at.
+LATE_AFTER_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
 def is_late(followed_at: str = "followed_at", loaded_at: str = "loaded_at") -> F.Column:
-    """True when the follow time lies more than seven days before the load time."""
-    return F.col(followed_at) < F.col(loaded_at) - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    """True when the follow time lies more than seven days before the load time, in any time zone."""
+    return F.unix_micros(loaded_at) - F.unix_micros(followed_at) > LATE_AFTER_MICROS
 
 
 def distinct_edges(records: DataFrame) -> DataFrame:

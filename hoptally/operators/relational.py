@@ -47,9 +47,8 @@ def set_size(df: DataFrame, key: str, array_col: str, out: str = "size") -> Data
 
 def row_distinct_size(array_col: str) -> F.Column:
     """Distinct non-null members of one array value; 0 for null or empty arrays."""
-    return F.coalesce(F.size(F.array_compact(F.array_distinct(F.col(array_col)))), F.lit(0)).cast(
-        "bigint"
-    )
+    members = F.array_compact(F.array_distinct(F.coalesce(F.col(array_col), F.array().cast("array<string>"))))
+    return F.size(members).cast("bigint")
 
 
 def top_k(df: DataFrame, key: str, score: str, k: int = 10, rank: str = "rank") -> DataFrame:

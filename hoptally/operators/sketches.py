@@ -1,8 +1,8 @@
 """Approximate operators with bounded memory: distinct counts, reach estimates, quantiles, heavy hitters.
 
-* Distinct tokens: a HyperLogLog sketch; its registers depend only on the
-  set of values, so the estimate is the same however the input is ordered
-  or partitioned.
+* Distinct tokens: a HyperLogLog sketch whose registers, and the estimate
+  read from them, depend only on the set of values: it is the same however
+  the input is ordered or partitioned.
 * Reach estimates: one theta sketch of F(v) per user, unioned per user over
   its own followers' sketches. Memory per user is bounded by the sketch size
   and small sets are counted exactly; no pair table is built.
@@ -24,8 +24,8 @@ from hoptally.operators.relational import top_k
 
 # log2 of theta sketch nominal entries: sets up to 4096 members are exact, larger ones ~1.6% error.
 THETA_LG_ENTRIES = 12
-# log2 of HyperLogLog registers: about 0.8% relative standard error.
-HLL_LG_REGISTERS = 14
+# Largest relative standard error of distinct counts.
+DISTINCT_ERROR = 0.01
 # Misra-Gries counters per task: estimates within T/4097 of the exact count.
 HEAVY_HITTER_COUNTERS = 4096
 
@@ -33,9 +33,7 @@ HEAVY_HITTER_COUNTERS = 4096
 def approx_distinct(values: DataFrame, column: str) -> DataFrame:
     """One row, ``estimate``: HyperLogLog estimate of the distinct non-null values of ``column``."""
     return values.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_REGISTERS))
-        .cast("double")
-        .alias("estimate")
+        F.approx_count_distinct(column, DISTINCT_ERROR).cast("double").alias("estimate")
     )
 
 

@@ -127,15 +127,35 @@ def word_document_counts(lines: DataFrame, file_col: str = "file_path", value: s
     )
 
 
+def file_keywords(
+    lines: DataFrame, k: int = 10, file_col: str = "file_path", value: str = "value"
+) -> DataFrame:
+    """``<file>, rank, word, word_count, files, weight``: each file's k tokens of highest tf-idf weight.
+
+    The weight is the count in the file times the logarithm of all files over
+    those that hold the token, rounded to six decimals.
+    """
+    counts = word_count_per_file(lines, file_col, value)
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = counts.select(file_col).distinct().count()
+    weight = F.round(F.col("word_count") * F.log(F.lit(float(total)) / F.col("files")), 6)
+    weighed = counts.join(holders, "word").withColumn("weight", weight)
+    return top_k_per_group(weighed, [file_col], "word", "weight", k).select(
+        file_col, "rank", "word", "word_count", "files", "weight"
+    )
+
+
 def corpus_token_stats(lines: DataFrame, value: str = "value") -> DataFrame:
     """One row: ``lines``, ``null_lines``, ``tokens``, ``distinct_tokens``."""
     per_line = lines.agg(
         F.count(value).alias("lines"),
         F.count_if(F.col(value).isNull()).alias("null_lines"),
-        F.coalesce(F.sum(F.size(tokens(value))), F.lit(0)).cast("bigint").alias("tokens"),
     )
-    distinct_words = word_count(lines, value).agg(F.count(F.lit(1)).alias("distinct_tokens"))
-    return per_line.join(distinct_words, how="inner")
+    totals = word_count(lines, value).agg(
+        F.coalesce(F.sum("word_count"), F.lit(0)).cast("bigint").alias("tokens"),
+        F.count(F.lit(1)).alias("distinct_tokens"),
+    )
+    return per_line.join(totals, how="inner")
 
 
 def merged_word_totals(

@@ -1,7 +1,8 @@
 """Graph queries over the delivered follow records.
 
 Each function takes a session and the folder holding the stored tables and
-returns a lazy DataFrame; nothing is collected.
+returns a DataFrame. The two-hop queries first run a job that finds the hubs of
+the join, a table of bounded size.
 """
 
 from __future__ import annotations
@@ -123,6 +124,13 @@ def reach_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.reach_counts_within(records, "source_file")
 
 
+def top_reach_per_source_file(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k users of largest two-hop reach within each source file's own edges."""
+    return top_k_per_group(
+        reach_per_source_file(spark, tables_dir), ["source_file"], "user_id", "reach", k
+    ).select("source_file", "rank", "user_id", "reach")
+
+
 def reach_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and UTC load day, the reach members first gained that day and the reach after it."""
     records = read_table(spark, tables_dir, "follow_edges").select(
@@ -417,3 +425,8 @@ SELECT day, count(*) AS rows,
        count(*) FILTER (WHERE followed_at < loaded_at - INTERVAL 7 DAY) AS late,
        count(*) FILTER (WHERE followed_at > loaded_at) AS future
 FROM r GROUP BY day"""
+
+TOP_REACH_PER_SOURCE_FILE_SQL = f"""
+SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY reach DESC, user_id) AS INTEGER) AS rank,
+  user_id, reach
+FROM ({REACH_PER_SOURCE_FILE_SQL}) QUALIFY rank <= 10"""

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from hoptally.functions import edge_fields, line_pieces
 from hoptally.operators import edges as E
 from hoptally.operators import text as X
-from hoptally.operators.relational import number_in_order
-from hoptally.sources import read_table
+from hoptally.operators.relational import ascending, number_in_order, top_k
+from hoptally.sources import (
+    REPLACE, fresh_dir, read_parquet, read_table, read_tsv, write_parquet, write_tsv,
+)
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,8 +53,16 @@ def word_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The k most frequent tokens, emitted smallest count first."""
-    return X.top_words(_corpus(spark, tables_dir), k).orderBy(F.col("rank").desc())
+    """The k most frequent tokens, written as ``word<TAB>count`` lines, smallest count first, and read back."""
+    folder = fresh_dir(spark, "top-words")
+    top = X.top_words(_corpus(spark, tables_dir), k)
+    write_tsv(top.repartition(1).sortWithinPartitions(F.desc("rank")), "word", "word_count", folder)
+    return ascending(top_k(read_tsv(spark, folder, "word", "word_count"), "word", "word_count", k))
+
+
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each file's k most distinguishing tokens: frequent in the file, found in few others."""
+    return X.file_keywords(_corpus(spark, tables_dir), k)
 
 
 def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -66,8 +76,16 @@ def corpus_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fresh corpus counts added to stored partial counts."""
-    return X.merged_word_totals(_corpus(spark, tables_dir), read_table(spark, tables_dir, "partial_counts"))
+    """Fresh corpus counts added to stored partial counts, stored as a table and read back."""
+    folder = fresh_dir(spark, "word-totals")
+    return store_word_totals(spark, tables_dir, folder)
+
+
+def store_word_totals(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Merge corpus and stored counts into the table at ``path``, replacing an earlier one; returns its rows."""
+    totals = X.merged_word_totals(_corpus(spark, tables_dir), read_table(spark, tables_dir, "partial_counts"))
+    write_parquet(totals, path, REPLACE)
+    return read_parquet(spark, path, totals.schema)
 
 
 def repeated_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,3 +274,18 @@ FROM (SELECT file_path, count(*) AS lines, count(*) FILTER (WHERE value IS NULL)
 LEFT JOIN (SELECT file_path, count(*) FILTER (WHERE len(fields) = 2) AS edges,
                   count(*) FILTER (WHERE len(fields) <> 2) AS rejected
            FROM fl GROUP BY file_path) p USING (file_path)"""
+
+FILE_KEYWORDS_SQL = """
+WITH t AS (
+  SELECT file_path, list_filter(regexp_split_to_array(value, '[ \\t\\n\\r\\f]+'), lambda x: x <> '') AS words
+  FROM corpus_lines WHERE value IS NOT NULL
+),
+c AS (SELECT file_path, word, count(*) AS word_count FROM (SELECT file_path, unnest(words) AS word FROM t) GROUP BY ALL),
+w AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS files,
+    round(word_count * ln((SELECT count(DISTINCT file_path) FROM c) / count(*) OVER (PARTITION BY word)), 6) AS weight
+  FROM c
+)
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY weight DESC, word) AS INTEGER) AS rank,
+  word, word_count, files, weight
+FROM w QUALIFY rank <= 10"""

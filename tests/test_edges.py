@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import edges_df, lines_df
+from made_frames import edges_df, lines_df
 
 from hoptally.operators import edges as E
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
-from conftest import edges_df
+from made_frames import edges_df
 
 import models
 from hoptally.operators import graph as G

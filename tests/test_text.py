@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import lines_df
+from made_frames import lines_df
 
 from hoptally.operators import text as X
 
