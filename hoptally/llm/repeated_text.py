@@ -37,6 +37,8 @@ TOKEN = 32
 BLOCKS = 8
 # Different stretches of one leading token that are sorted in one task.
 CROWDED = 16_384
+# A stretch that makes up more than one in so many rows is found by broadcast; there are fewer of them than this.
+SHARES = 1_000
 # Stretches sorted together, and windows of a text that are read at once.
 SORTED_TOGETHER = 2_048
 READ_TOGETHER = 1 << 20
@@ -192,7 +194,12 @@ def repeated_spans(df: DataFrame, key: str, text: str, length: int) -> DataFrame
         F.min(F.struct("id", "version", "start", "windows", "to_anchor")).alias("one"),
     )
     tokens = contexts.groupBy("lead").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
-    equal = anchored.join(contexts.where("copies > 1").select("lead", "context"), ["lead", "context"], "left_semi")
+    repeated = contexts.where("copies > 1").select("lead", "context", "copies")
+    frequent = F.broadcast(repeated.where(F.col("copies") > anchored.count() / SHARES))
+    others = anchored.join(frequent, ["lead", "context"], "left_anti")
+    equal = anchored.join(frequent, ["lead", "context"], "left_semi").unionByName(
+        others.join(repeated, ["lead", "context"], "left_semi")
+    )
     found = equal.select("id", "version", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     # One of each kind of stretch is sorted among the others of its token.
