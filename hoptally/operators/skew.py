@@ -6,37 +6,36 @@ A path join pairs every row ``(u, v)`` of a left table with every edge
 the whole product, which adaptive skew handling can miss because it looks
 at join input sizes, not output sizes.
 
-Hubs are found from per-key row counts computed by Spark. For each hub the
-larger side is split into ``salts`` buckets by a hash of its other endpoint
-and the smaller side is replicated to every bucket, so the hub's output is
-spread over ``salts`` tasks and every path is still produced exactly once.
-
-The hub table is broadcast, and its size is bounded by construction: only
-the ``max_hubs`` keys of largest output are hubs, so every other key
-carries at most ``1 / max_hubs`` of all join output.
+Hubs are found from per-key row counts computed by Spark. A hub's product is
+cut into a grid of cells: left rows are dealt over the grid's rows and right
+rows over its columns, each by a hash of its other endpoint, and every row is
+copied along its own line of cells. Each path then arises in exactly one cell,
+and a hub that is large on both sides is copied about as often on either.
+
+A hub is a key with more than one share of all paths, when the paths are cut
+into ``shares`` parts. No more than ``shares`` keys can have that many, which
+bounds the broadcast hub table and the number of cells without a cap.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Target join output rows per task for one hub.
+# Join output rows that one task handles well; no key with fewer is a hub.
 DEFAULT_PATHS_PER_TASK = 4_000_000
-# Upper bound on the number of keys treated as hubs (and so on the broadcast size).
-DEFAULT_MAX_HUBS = 10_000
-# Most buckets one hub is split into.
-DEFAULT_MAX_SALTS = 4096
+# Parts into which all paths are cut to tell hubs.
+DEFAULT_SHARES = 10_000
 
 
-HUBS = T.StructType(
-    [
-        T.StructField("v", T.StringType()),
-        T.StructField("salts", T.IntegerType()),
-        T.StructField("split_left", T.BooleanType()),
-    ]
-)
+def hub_grid(left_rows: int, right_rows: int, paths_per_cell: float) -> tuple[int, int]:
+    """Rows and columns of the grid that cuts a hub into cells of ``paths_per_cell``, with the fewest copies."""
+    cells = left_rows * right_rows / paths_per_cell
+    down = min(max(1, round(math.sqrt(cells * left_rows / right_rows))), math.ceil(cells))
+    return down, math.ceil(cells / down)
 
 
 def key_fanout(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -50,79 +49,69 @@ def hub_table(
     left: DataFrame,
     right: DataFrame,
     paths_per_task: int = DEFAULT_PATHS_PER_TASK,
-    max_hubs: int = DEFAULT_MAX_HUBS,
-    max_salts: int = DEFAULT_MAX_SALTS,
+    shares: int = DEFAULT_SHARES,
 ) -> DataFrame:
-    """Hubs of a path join with their bucket count and which side gets split.
-
-    A hub is one of the ``max_hubs`` keys of largest output among those with
-    more than ``paths_per_task`` output rows. Any other key then yields at
-    most ``1 / max_hubs`` of the whole join output, or at most one task's
-    worth. The hubs are found by one distributed top-k job and come back as a
-    small local table of at most ``max_hubs`` rows, so the join that uses it
-    broadcasts a bounded table and does not recompute the key counts.
+    """``v, down, across``: the hubs of a path join with the grid that each is cut into.
 
-    Output: ``v``, ``salts`` (>= 2), ``split_left`` (true when the left side
-    of ``v`` is the larger).
+    One distributed top-k job finds the ``shares`` keys of largest output. A key
+    that is not among them has less than one share of their paths, so no hub is
+    missed. The result is a local table of at most ``shares`` rows.
     """
     fanout = key_fanout(left, right)
-    rows = (
+    largest = (
         fanout.where(F.col("paths") > F.lit(paths_per_task))
         .orderBy(F.col("paths").desc(), F.col("v"))
-        .limit(max_hubs)
-        .select(
-            "v",
-            F.greatest(
-                F.lit(2), F.least(F.ceil(F.col("paths") / F.lit(paths_per_task)), F.lit(max_salts))
-            )
-            .cast("int")
-            .alias("salts"),
-            (F.col("left_rows") >= F.col("right_rows")).alias("split_left"),
-        )
+        .limit(shares)
         .collect()
     )
+    share = max(paths_per_task, sum(r.paths for r in largest) / shares)
+    rows = [(r.v, *hub_grid(r.left_rows, r.right_rows, share)) for r in largest if r.paths > share]
     # The key keeps the join key's type, which may be a struct of several columns.
-    schema = T.StructType([T.StructField("v", fanout.schema["v"].dataType), *HUBS.fields[1:]])
+    schema = T.StructType(
+        [
+            T.StructField("v", fanout.schema["v"].dataType),
+            T.StructField("down", T.IntegerType()),
+            T.StructField("across", T.IntegerType()),
+        ]
+    )
     return left.sparkSession.createDataFrame(rows, schema)
 
 
-def _salted(side: DataFrame, hubs: DataFrame, other_end: str, split_here: bool) -> DataFrame:
-    """Attach a ``salt`` to one join side: split or replicate hub rows, 0 elsewhere."""
+def _in_cells(side: DataFrame, hubs: DataFrame, other_end: str, dealt: str, copied: str) -> DataFrame:
+    """``side`` with the grid lines ``down_at`` and ``across_at`` of its cells; both are 0 for keys that are no hubs.
+
+    Each row of a hub is dealt to one line of ``dealt`` and copied to all of ``copied``.
+    """
     joined = side.join(F.broadcast(hubs), "v", "left")
-    is_split = F.col("split_left") if split_here else ~F.col("split_left")
-    bucket = F.pmod(F.xxhash64(F.col(other_end)), F.col("salts").cast("long")).cast("int")
-    salts = (
-        F.when(F.col("salts").isNull(), F.array(F.lit(0)))
-        .when(is_split, F.array(bucket))
-        .otherwise(F.sequence(F.lit(0), F.col("salts") - 1))
-    )
-    return joined.withColumn("salt", F.explode(salts)).drop("salts", "split_left")
+    line = F.coalesce(F.pmod(F.xxhash64(other_end), F.col(dealt).cast("long")).cast("int"), F.lit(0))
+    lines = F.sequence(F.lit(0), F.coalesce(F.col(copied), F.lit(1)) - 1)
+    return joined.select(*side.columns, line.alias(f"{dealt}_at"), F.explode(lines).alias(f"{copied}_at"))
 
 
 def path_join(
     left: DataFrame,
     right: DataFrame,
     paths_per_task: int = DEFAULT_PATHS_PER_TASK,
-    max_hubs: int = DEFAULT_MAX_HUBS,
+    shares: int = DEFAULT_SHARES,
     salt: bool = True,
 ) -> DataFrame:
-    """Inner join of ``left(u, v, ...)`` with ``right(v, w, ...)`` on ``v``, hubs salted.
+    """Inner join of ``left(u, v, ...)`` with ``right(v, w, ...)`` on ``v``, hubs cut into cells.
 
     The result has every column of both sides (``v`` once). Rows are exactly
     those of the plain equi-join.
     """
-    if not salt:
+    hubs = hub_table(left.select("v"), right.select("v"), paths_per_task, shares) if salt else None
+    if hubs is None or hubs.isEmpty():
         return left.join(right, "v")
-    hubs = hub_table(left.select("v"), right.select("v"), paths_per_task, max_hubs)
-    l_salted = _salted(left, hubs, "u", split_here=True)
-    r_salted = _salted(right, hubs, "w", split_here=False)
-    return l_salted.join(r_salted, ["v", "salt"]).drop("salt")
+    left_cells = _in_cells(left, hubs, "u", dealt="down", copied="across")
+    right_cells = _in_cells(right, hubs, "w", dealt="across", copied="down")
+    return left_cells.join(right_cells, ["v", "down_at", "across_at"]).drop("down_at", "across_at")
 
 
 def two_hop_paths(
     distinct_edges: DataFrame,
     paths_per_task: int = DEFAULT_PATHS_PER_TASK,
-    max_hubs: int = DEFAULT_MAX_HUBS,
+    shares: int = DEFAULT_SHARES,
     salt: bool = True,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -143,7 +132,7 @@ def two_hop_paths(
         F.col("follower_id").alias("w"),
         *[F.col(c).alias(f"{c}_2") for c in carry],
     )
-    joined = path_join(left, right, paths_per_task, max_hubs, salt)
+    joined = path_join(left, right, paths_per_task, shares, salt)
     return joined.select(
         F.col("u").alias("user_id"),
         F.col("v").alias("via_id"),

@@ -96,27 +96,38 @@ def test_hub_is_salted_without_changing_paths(spark):
     hub = [("H", f"f{i}") for i in range(100)] + [(f"u{j}", "H") for j in range(20)]
     df = edges_df(spark, hub)
     plain = G.two_hop_join(df, salt=False)
-    salted = G.two_hop_join(df, paths_per_task=100, max_hubs=10)
+    salted = G.two_hop_join(df, paths_per_task=100)
     assert plain.count() == 2000
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     reach = {r.user_id: r.reach for r in G.reach_counts(df, paths_per_task=100).collect()}
     assert reach["H"] == 100 and all(reach[f"u{j}"] == 101 for j in range(20))
 
 
-def test_hub_table_keeps_only_the_largest_hubs(spark):
+def test_hubs_are_keys_with_more_than_one_share_of_the_paths(spark):
     from hoptally.operators.skew import hub_table
 
-    # Three hubs of different fan-out; only two may be salted.
     rows = []
-    for name, n in [("H1", 40), ("H2", 30), ("H3", 20)]:
+    for name, n in [("H1", 40), ("H2", 30), ("H3", 11)]:
         rows += [(name, f"{name}f{i}") for i in range(n)] + [(f"{name}u{j}", name) for j in range(10)]
     df = edges_df(spark, rows)
     left = df.select(F.col("follower_id").alias("v"))
     right = df.select(F.col("user_id").alias("v"))
-    hubs = {r.v: (r.salts, r.split_left) for r in hub_table(left, right, paths_per_task=100, max_hubs=2).collect()}
-    assert hubs == {"H1": (4, False), "H2": (3, False)}
-    salted = G.two_hop_join(df, paths_per_task=100, max_hubs=2)
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, G.two_hop_join(df, salt=False).collect()))
+    # The three keys have 400, 300 and 110 paths, so a fifth of all is 162.
+    hubs = {r.v: r.down * r.across for r in hub_table(left, right, paths_per_task=100, shares=5).collect()}
+    assert hubs == {"H1": 3, "H2": 2}
+    cut = G.two_hop_join(df, paths_per_task=100, shares=5)
+    assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, G.two_hop_join(df, salt=False).collect()))
+
+
+def test_a_hub_large_on_both_sides_is_split_on_both(spark):
+    from hoptally.operators.skew import hub_grid
+
+    assert hub_grid(1000, 1000, 10_000) == (10, 10)
+    assert hub_grid(1_000_000, 1, 10_000) == (100, 1)
+    assert hub_grid(1, 1_000_000, 10_000) == (1, 100)
+    df = edges_df(spark, [("H", f"f{i}") for i in range(60)] + [(f"u{j}", "H") for j in range(60)])
+    got = sorted(map(tuple, G.two_hop_join(df, paths_per_task=200).collect()))
+    assert got == sorted((f"u{j}", "H", f"f{i}") for i in range(60) for j in range(60))
 
 
 def test_top_reach_ladder_and_ties(spark):
@@ -199,6 +210,6 @@ def test_reach_within_groups_never_crosses_groups_and_salts_hubs(spark):
     for g in "ab":
         for u, r in models.reach_sets([(x, y) for f, x, y in rows if f == g]).items():
             want[(g, u)] = len(r)
-    for kwargs in [{}, {"paths_per_task": 50, "max_hubs": 3}]:
+    for kwargs in [{}, {"paths_per_task": 50}]:
         got = {(r.source_file, r.user_id): r.reach for r in G.reach_counts_within(df, "source_file", **kwargs).collect()}
         assert got == want
