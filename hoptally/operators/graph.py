@@ -21,6 +21,12 @@ from pyspark.sql import functions as F
 from hoptally.operators.edges import distinct_edge_pairs
 from hoptally.operators.relational import gather_sorted, top_k, top_k_per_group
 from hoptally.operators.skew import path_join, two_hop_paths
+from hoptally.sources.workspace import materialize
+
+
+def _stored_pairs(edges: DataFrame) -> DataFrame:
+    """Distinct usable edges, stored once for the several jobs and branches that read them."""
+    return materialize(distinct_edge_pairs(edges), "distinct-edges")
 
 
 def follower_sets(edges: DataFrame) -> DataFrame:
@@ -108,12 +114,12 @@ def propagate_followers(edges: DataFrame) -> DataFrame:
 
 def two_hop_join(edges: DataFrame, **skew) -> DataFrame:
     """Distinct two-step paths ``(user_id, via_id, follower_id)``: v in F(u), w in F(v)."""
-    return two_hop_paths(distinct_edge_pairs(edges), **skew)
+    return two_hop_paths(_stored_pairs(edges), **skew)
 
 
 def reach_pairs(edges: DataFrame, **skew) -> DataFrame:
     """``user_id, member, hops``: each member of R(u), hops 1 if a direct follower, else 2."""
-    d = distinct_edge_pairs(edges)
+    d = _stored_pairs(edges)
     direct = d.select("user_id", F.col("follower_id").alias("member"), F.lit(1).alias("hops"))
     second = two_hop_paths(d, **skew).select(
         "user_id", F.col("follower_id").alias("member"), F.lit(2).alias("hops")
@@ -127,7 +133,7 @@ def reach_pairs(edges: DataFrame, **skew) -> DataFrame:
 
 def reach_members(edges: DataFrame, **skew) -> DataFrame:
     """Distinct ``(user_id, member)`` pairs of the two-hop reach."""
-    d = distinct_edge_pairs(edges)
+    d = _stored_pairs(edges)
     second = two_hop_paths(d, **skew).select("user_id", "follower_id")
     return d.unionByName(second).distinct().withColumnRenamed("follower_id", "member")
 
@@ -226,7 +232,7 @@ def follow_suggestions(edges: DataFrame, k: int = 5, **skew) -> DataFrame:
     is not ``x`` and is not yet followed by ``x``; ``paths`` counts the
     distinct such ``g``. Ranked by paths, ties by id bytes.
     """
-    d = distinct_edge_pairs(edges)
+    d = _stored_pairs(edges)
     # A two-hop path (c, g, x): g follows c and x follows g.
     candidates = (
         two_hop_paths(d, **skew)
@@ -256,7 +262,7 @@ def reach_members_of(edges: DataFrame, users: DataFrame, **skew) -> DataFrame:
     goes through the salted path join, so a hub among their followers is
     spread over several tasks.
     """
-    d = distinct_edge_pairs(edges)
+    d = _stored_pairs(edges)
     first = d.join(F.broadcast(users.select("user_id").distinct()), "user_id")
     second = path_join(
         first.select(F.col("user_id").alias("u"), F.col("follower_id").alias("v")),
