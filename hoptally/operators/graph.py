@@ -276,97 +276,81 @@ def reach_members_of(edges: DataFrame, users: DataFrame, **skew) -> DataFrame:
     )
 
 
-# Largest k for which overlaps are counted through membership bit masks: at
-# most 2**k distinct masks, so the mask table stays small.
-MAX_MASK_USERS = 16
-
-
-def _member_self_join_overlap(members: DataFrame) -> DataFrame:
-    """``user_a, user_b, shared`` by joining the restricted members with themselves."""
-    a = members.select(F.col("user_id").alias("user_a"), "member")
-    b = members.select(F.col("user_id").alias("user_b"), "member")
-    return (
-        a.join(b, "member")
-        .where(F.col("user_a") < F.col("user_b"))
-        .groupBy("user_a", "user_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
-
-
-def _mask_overlap(members: DataFrame, top: DataFrame) -> DataFrame:
-    """``user_a, user_b, shared`` for every pair of ``top`` users, zeros included.
+def top_reach_overlap(edges: DataFrame, k: int = 10, **skew) -> DataFrame:
+    """``user_a, user_b, shared, union_size, jaccard`` for each pair of the k users of largest reach.
 
-    Each member gets one bit mask of the top users whose reach holds it (bit
-    ``rank - 1``), so members are grouped once and then counted per mask:
-    at most ``2**k`` rows. Every pair of set bits of a mask shares that
-    mask's members. A mask of all top users with no members adds every
-    pair, so pairs that share nothing still appear.
+    Each member is reduced to the ranks of the top users that reach it, and
+    members are counted by such a list. Only then are pairs made, from one row
+    for each list. A list of all ranks with no members adds the pairs that
+    share nothing.
     """
-    ranked = F.broadcast(top.select("user_id", "rank"))
-    def bit_of(rank):
-        return F.call_function("shiftleft", F.lit(1).cast("long"), rank - 1)
-
-    bit = bit_of(F.col("rank"))
-    masks = (
-        members.join(ranked, "user_id")
+    # The ranking has at most k rows and feeds every later step: it is
+    # computed once and used as a small local table, not re-derived per use.
+    top = edges.sparkSession.createDataFrame(
+        top_reach(edges, k, **skew).collect(), "user_id string, reach bigint, rank int"
+    )
+    ranks = F.sort_array(F.collect_list("rank")).alias("ranks")
+    shared_by = (
+        reach_members_of(edges, top, **skew)
+        .join(F.broadcast(top), "user_id")
         .groupBy("member")
-        .agg(F.bit_or(bit).alias("mask"))
-        .groupBy("mask")
+        .agg(ranks)
+        .groupBy("ranks")
         .agg(F.count(F.lit(1)).alias("members"))
     )
-    every_pair = top.agg(F.bit_or(bit).alias("mask")).select("mask", F.lit(0).cast("long").alias("members"))
-    bits = F.filter(
-        F.sequence(F.lit(1), F.lit(MAX_MASK_USERS)),
-        lambda r: F.col("mask").bitwiseAND(bit_of(r)) != 0,
-    )
+    everyone = top.agg(ranks).select("ranks", F.lit(0).cast("long").alias("members"))
     pairs = F.flatten(
         F.transform(
-            bits, lambda i: F.transform(F.filter(bits, lambda j: j > i), lambda j: F.struct(i.alias("i"), j.alias("j")))
+            "ranks",
+            lambda i: F.transform(F.filter("ranks", lambda j: j > i), lambda j: F.struct(i.alias("i"), j.alias("j"))),
         )
     )
-    by_rank = (
-        masks.unionByName(every_pair)
-        .select(F.explode(pairs).alias("p"), "members")
-        .groupBy(F.col("p.i").alias("rank_i"), F.col("p.j").alias("rank_j"))
+    counted = (
+        shared_by.unionByName(everyone)
+        .select(F.explode(pairs).alias("pair"), "members")
+        .groupBy("pair")
         .agg(F.sum("members").alias("shared"))
     )
-    ti = top.select(F.col("rank").alias("rank_i"), F.col("user_id").alias("user_i"))
-    tj = top.select(F.col("rank").alias("rank_j"), F.col("user_id").alias("user_j"))
-    return by_rank.join(F.broadcast(ti), "rank_i").join(F.broadcast(tj), "rank_j").select(
-        F.least("user_i", "user_j").alias("user_a"),
-        F.greatest("user_i", "user_j").alias("user_b"),
-        "shared",
+    one, other = (
+        F.broadcast(top.select(F.col("rank").alias(f"rank_{n}"), F.struct("user_id", "reach").alias(n))) for n in "ij"
     )
+    named = counted.join(one, F.col("pair.i") == F.col("rank_i")).join(other, F.col("pair.j") == F.col("rank_j"))
+    return named.select(
+        F.least("i.user_id", "j.user_id").alias("user_a"),
+        F.greatest("i.user_id", "j.user_id").alias("user_b"),
+        "shared",
+        (F.col("i.reach") + F.col("j.reach") - F.col("shared")).alias("union_size"),
+    ).withColumn("jaccard", F.col("shared") / F.col("union_size"))
 
 
-def top_reach_overlap(edges: DataFrame, k: int = 10, **skew) -> DataFrame:
-    """``user_a, user_b, shared, union_size, jaccard`` for each pair of the k users of largest reach.
+# Parts into which the pairs of each member are dealt when reached members are taken out.
+MEMBER_PARTS = 32
+
+
+def reach_seed_users(edges: DataFrame, k: int = 10, **skew) -> DataFrame:
+    """``rank, user_id, gain, covered``: up to k users picked one by one to reach the most people together.
 
-    The k-row ranking is computed once. With k up to ``MAX_MASK_USERS`` the
-    shared counts come from membership bit masks, one row per member and
-    then at most ``2**k`` rows; larger k joins the restricted members with
-    themselves, which emits at most k*(k-1)/2 rows per member.
+    Each pick adds the most members that no earlier pick reaches, ties by id
+    bytes; picking ends when nobody adds one. The pairs left after a pick are
+    stored for the next, so they dwindle as audiences overlap. A member whom
+    nearly everyone reaches is dealt over ``MEMBER_PARTS`` keys.
     """
-    # The ranking has at most k rows and feeds every later step: it is
-    # computed once and used as a small local table, not re-derived per use.
-    top = edges.sparkSession.createDataFrame(
-        top_reach(edges, k, **skew).collect(), "user_id string, reach bigint, rank int"
-    )
-    members = reach_members_of(edges, top, **skew)
-    ta = top.select(F.col("user_id").alias("user_a"), F.col("reach").alias("reach_a"))
-    tb = top.select(F.col("user_id").alias("user_b"), F.col("reach").alias("reach_b"))
-    if k <= MAX_MASK_USERS:
-        # Every pair is present already, shared or not.
-        scored = _mask_overlap(members, top).join(F.broadcast(ta), "user_a").join(F.broadcast(tb), "user_b")
-    else:
-        pairs = ta.join(tb, F.col("user_a") < F.col("user_b"))
-        scored = pairs.join(_member_self_join_overlap(members), ["user_a", "user_b"], "left")
-    return scored.select(
-        "user_a",
-        "user_b",
-        F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared"),
-        (F.col("reach_a") + F.col("reach_b") - F.coalesce("shared", F.lit(0))).cast("bigint").alias("union_size"),
-    ).withColumn("jaccard", F.col("shared") / F.col("union_size"))
+    part = F.pmod(F.xxhash64("user_id"), F.lit(MEMBER_PARTS)).cast("int").alias("part")
+    left = materialize(reach_members(edges, **skew).select("user_id", "member", part), "reach-pairs")
+    picks, covered = [], 0
+    while len(picks) < k:
+        gains = left.groupBy("user_id").agg(F.count(F.lit(1)).alias("gain"))
+        best = gains.orderBy(F.col("gain").desc(), "user_id").first()
+        if best is None:
+            break
+        covered += best.gain
+        picks.append((len(picks) + 1, best.user_id, best.gain, covered))
+        if len(picks) < k:
+            reached = left.where(F.col("user_id") == best.user_id).select(
+                "member", F.explode(F.sequence(F.lit(0), F.lit(MEMBER_PARTS - 1))).alias("part")
+            )
+            left = materialize(left.join(reached, ["member", "part"], "left_anti"), "reach-pairs")
+    return edges.sparkSession.createDataFrame(picks, "rank int, user_id string, gain bigint, covered bigint")
 
 
 def reach_first_period(edges: DataFrame, period: str, **skew) -> DataFrame:

@@ -166,6 +166,11 @@ def follow_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     return G.follow_suggestions(_edges(spark, tables_dir), k)
 
 
+def reach_seed_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k users who together reach the most people, in the order in which they were picked."""
+    return G.reach_seed_users(_edges(spark, tables_dir), k)
+
+
 def top_reach_overlap(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Pairwise audience overlap of the k users of largest reach."""
     return G.top_reach_overlap(_edges(spark, tables_dir), k)

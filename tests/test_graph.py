@@ -130,6 +130,21 @@ def test_a_hub_large_on_both_sides_is_split_on_both(spark):
     assert got == sorted((f"u{j}", "H", f"f{i}") for i in range(60) for j in range(60))
 
 
+def test_seed_users_add_the_most_new_members(spark):
+    rng = random.Random(11)
+    users = [f"u{i}" for i in range(60)]
+    pairs = [(rng.choice(users), rng.choice(users)) for _ in range(70)]
+    reach, seen, want = models.reach_sets(pairs), set(), []
+    while len(want) < 10:
+        gain, user = min((-len(set(r) - seen), u) for u, r in reach.items())
+        if not gain:
+            break
+        seen |= set(reach[user])
+        want.append((len(want) + 1, user, -gain, len(seen)))
+    assert [tuple(r) for r in G.reach_seed_users(edges_df(spark, pairs)).collect()] == want
+    assert G.reach_seed_users(edges_df(spark, [("a", None)])).collect() == []
+
+
 def test_top_reach_ladder_and_ties(spark):
     ladder = [(f"u{i:02d}", f"f{j}") for i in range(1, 13) for j in range(i)]
     got = [(r.user_id, r.reach, r.rank) for r in G.top_reach(edges_df(spark, ladder)).orderBy("rank").collect()]
@@ -181,7 +196,7 @@ def test_reach_growth_matches_reach_recomputed_each_day(spark, seed):
 
 
 @pytest.mark.parametrize("k", [5, 10, 20])
-def test_top_reach_overlap_matches_brute_force_for_mask_and_join_routes(spark, k):
+def test_top_reach_overlap_matches_brute_force_for_every_k(spark, k):
     rng = random.Random(k)
     users = [f"u{i:02d}" for i in range(30)]
     pairs = [(rng.choice(users), rng.choice(users)) for _ in range(120)]
