@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hoptally.sources.workspace import materialize
 
@@ -40,25 +38,22 @@ def number_in_groups(df: DataFrame, group: str, position: str) -> DataFrame:
     any size stays spread over the tasks that read it.
     """
     task_id, nth_in_task = unused_name(df, "_task"), unused_name(df, "_nth")
-    schema = T.StructType(
-        [*df.schema.fields, T.StructField(task_id, T.IntegerType()), T.StructField(nth_in_task, T.LongType())]
-    )
-    column = df.columns.index(group)
 
-    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), {}
-        for batch in batches:
-            keys = batch.column(column).to_numpy(zero_copy_only=False)
-            nth, distinct, counts = _nth_in_run(keys)
+    # Only the groups go to Python; the other columns may be large.
+    def count_up(groups: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = {}
+        for keys in groups:
+            nth, distinct, counts = _nth_in_run(keys.to_numpy())
             before = np.array([seen.get(k, 0) for k in distinct.tolist()], np.int64)
-            nth += before[np.searchsorted(distinct, keys)] if len(keys) else 0
+            if len(keys):
+                nth += before[np.searchsorted(distinct, keys.to_numpy())]
             seen.update(zip(distinct.tolist(), (before + counts).tolist()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(keys), task, np.int32)), pa.array(nth)],
-                names=schema.fieldNames(),
-            )
+            yield pd.Series(nth)
 
-    numbered = materialize(df.mapInArrow(count_up, schema), "numbered-rows")
+    nth = F.pandas_udf(count_up, "long").asNondeterministic()
+    numbered = materialize(
+        df.select("*", F.spark_partition_id().alias(task_id), nth(F.col(group)).alias(nth_in_task)), "numbered-rows"
+    )
     sizes = numbered.groupBy(group, task_id).agg((F.max(nth_in_task) + 1).alias("rows_here"))
     before = Window.partitionBy(group).orderBy(task_id).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -209,20 +210,12 @@ def pack(pieces: DataFrame, length: str, capacity: int = 2048) -> DataFrame:
     keys = (places[:, 0] << shift) + places[:, 1]
     rest = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = batch.column(length).to_numpy().astype(np.int64)
-            nth = batch.column(number).to_numpy()
-            place = places[np.searchsorted(keys, (size << shift) + nth, "right") - 1]
-            nth = nth - place[:, 1]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c) for c in rest),
-                    pa.array(place[:, 2] + nth // place[:, 3]),
-                    pa.array(place[:, 4] + nth % place[:, 3] * size),
-                ],
-                names=[*rest, "sequence_id", "offset"],
-            )
-
-    schema = pieces.select(*rest).schema.add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(place, schema)
+    def place(size: pd.Series, nth: pd.Series) -> pd.DataFrame:
+        size, nth = size.to_numpy().astype(np.int64), nth.to_numpy()
+        row = places[np.searchsorted(keys, (size << shift) + nth, "right") - 1]
+        nth = nth - row[:, 1]
+        return pd.DataFrame({"sequence_id": row[:, 2] + nth // row[:, 3], "offset": row[:, 4] + nth % row[:, 3] * size})
+
+    # Only lengths and numbers go to Python; token ids stay where they are.
+    placed = F.pandas_udf(place, "sequence_id long, offset long")(length, number)
+    return numbered.select(*rest, placed.alias(number)).select(*rest, f"{number}.sequence_id", f"{number}.offset")
