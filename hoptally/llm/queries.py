@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptally.llm import exact_dedup, html_text, mixing, packing, quality, repeated_text, sharding, simhash
+from hoptally.llm import (
+    exact_dedup, html_text, mixing, packing, phrases, quality, repeated_text, sharding, simhash, subwords,
+)
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
@@ -119,3 +121,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without byte strings of 400 or more that occur again."""
     kept = repeated_text.without_repeats(table(spark, tables_dir, "documents"), "doc_id", "text")
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that most hold together, for each language."""
+    return phrases.collocations(table(spark, tables_dir, "documents"), "text", "lang")
+
+
+def subword_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subword ids of every document and the text they decode to, as digests."""
+    ids = table(spark, tables_dir, "documents").select("doc_id", subwords.encode(F.col("text")).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(subwords.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
