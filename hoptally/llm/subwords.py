@@ -25,6 +25,13 @@ from pyspark.sql import functions as F
 MODEL_FILE = "piece_bpe_32k.model"
 # How pieces write a space.
 SPACE = "▁"
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Ways to cut a text into words by neighbouring characters alone: letters apart from others, at spaces only, not at all.
+WORDS = [
+    re.compile(f"{SPACE}*[{LATIN}]+|{SPACE}*[^{SPACE}{LATIN}]+|{SPACE}+"),
+    re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"),
+    re.compile(r"(?s).+"),
+]
 # Encoded words that a task remembers at most.
 KNOWN_WORDS = 500_000
 # Texts are encoded this many characters, or one text, at a time.
@@ -70,9 +77,8 @@ class Subwords:
         self.surfaces = pa.array(surfaces + [s[s.startswith(b" ") and not model.is_unknown(i) :] for i, s in enumerate(surfaces)], pa.binary())
         self.silent = np.array([not s for s in surfaces])
         self._read_pairs(plain, model)
-        crossing = any(SPACE in name.lstrip(SPACE) for name in plain)
-        # No piece goes on past a space, so words are encoded each for itself.
-        self.words = re.compile(r"(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # The shortest words that no piece goes beyond are encoded each for itself.
+        self.words = next(w for w in WORDS if all(len(w.findall(name)) == 1 for name in plain))
         self.known: dict[str, bytes] = {}
 
     def _read_pairs(self, plain: dict[str, int], model: sentencepiece.SentencePieceProcessor) -> None:
