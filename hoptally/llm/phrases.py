@@ -14,12 +14,12 @@ alone. Two phrases with one hash make at most a needless candidate.
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from hoptally.sources.workspace import materialize
 # With more shards the lowered support soon reaches 1, where every phrase is a candidate.
 SHARDS = 3
 # Text that is tokenized and counted at a time.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 22
 # Candidates are marked in a table of this many bits, 16 MB at any corpus size. Where two share a bit, the exact count decides.
 MARK_BITS = 27
 # Rows of a frequent word are spread over this many groups when phrases look up their parts.
@@ -40,42 +40,48 @@ NORMAL = bytes.maketrans(
     string.ascii_uppercase.encode() + PIECE_ENDS + b"\t",
     string.ascii_lowercase.encode() + b"\n" * len(PIECE_ENDS) + b" ",
 )
-TOKEN = re.compile(rb"[^ \n]+|\n")
 
 
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A gapless number for each distinct key, with the first place and the count of each number."""
-    coded = pa.array(keys).dictionary_encode()
-    numbers = coded.indices.to_numpy()
-    first = np.empty(len(coded.dictionary), np.int64)
-    first[numbers[::-1]] = np.arange(len(keys))[::-1]
-    return numbers, first, np.bincount(numbers, minlength=len(first))
+def _words(texts: list[bytes], longest: int) -> tuple[pa.Array, np.ndarray]:
+    """The distinct tokens of ``texts`` and the number of each token in order, 0 for the end of a piece."""
+    joined = b"\n".join([b"", *texts, b""]).translate(NORMAL).replace(b"\n", b" \n ")
+    tokens = pc.split_pattern(pa.array([joined], pa.large_binary()), " ").values
+    coded = tokens.filter(pc.greater(pc.binary_length(tokens), 0)).dictionary_encode()
+    # More piece ends follow, so that a phrase may be looked for anywhere.
+    return coded.dictionary, np.concatenate((coded.indices.to_numpy(), np.zeros(longest, np.int32))).astype(np.int64)
 
 
-def phrase_counts(texts: list[bytes], group: bytes, longest: int) -> Iterator[tuple[list, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Distinct phrases of one to ``longest`` words in ``texts``, for each length.
+def _occurrences(
+    distinct: pa.Array, words: np.ndarray, group: bytes, longest: int, marked: int, marks: np.ndarray | None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``, where phrases start that may be frequent, with their hashes.
 
-    Yields the tokens of the texts, the length, and for every phrase the place
-    of its first occurrence among the tokens, its hash, which ``group``
-    seeds, and its exact count.
+    ``marks`` tells which phrases of up to ``marked`` words are candidates. Longer ones
+    are told by their parts, which are at least as frequent.
     """
-    tokens = TOKEN.findall(b"\n".join([b"", *(t.translate(NORMAL) for t in texts)]))
-    coded = pa.array(tokens, pa.binary()).dictionary_encode()
-    # The first token is a piece end, so 0 stands for those; more follow the last word.
-    words = np.concatenate((coded.indices.to_numpy(), np.zeros(longest, np.int32))).astype(np.int64)
     seed = xxhash.xxh64_intdigest(group)
-    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in coded.dictionary.to_pylist()], np.uint64)
-    places = np.flatnonzero(words)
-    phrases, so_far = np.zeros(len(places), np.int64), np.zeros(1, np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in distinct.to_pylist()], np.uint64)[words]
+    phrases, places, likely = hashes.copy(), np.flatnonzero(words), words > 0
     for length in range(1, longest + 1):
-        last = words[places + length - 1]
-        whole = last > 0
-        places, phrases, last = places[whole], phrases[whole], last[whole]
-        shorter = phrases
-        phrases, first, counts = _numbered(phrases * len(hashes) + last)
-        mixed = (so_far[shorter[first]] ^ hashes[last[first]]) * np.uint64(0x9E3779B97F4A7C15)
-        so_far = mixed ^ (mixed >> np.uint64(32))
-        yield tokens, length, places[first], so_far, counts
+        if length > 1:
+            places = places[likely[places + 1]]
+            mixed = (phrases[places] ^ hashes[places + length - 1]) * np.uint64(0x9E3779B97F4A7C15)
+            phrases[places] = mixed ^ (mixed >> np.uint64(32))
+        if length <= marked:
+            bit = (phrases[places] >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+            places = places[(marks[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)).astype(bool)]
+        yield length, places, phrases[places]
+        likely = np.zeros(len(words), bool)
+        likely[places] = True
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A gapless number for each distinct key, with a place and the count of each number."""
+    coded = pa.array(keys).dictionary_encode()
+    numbers = coded.indices.to_numpy()
+    place = np.empty(len(coded.dictionary), np.int64)
+    place[numbers] = np.arange(len(keys))
+    return numbers, place, np.bincount(numbers, minlength=len(place))
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -115,36 +121,45 @@ def frequent_phrases(df: DataFrame, text: str, lang: str, longest: int, min_coun
     """
     rows = df.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
+    # Equal shares add up to one, so the lowered supports miss nothing, whatever the shards really hold.
+    support = -(-min_count // SHARDS)
+    marks, marked = None, 0
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, texts in _slices(batches):
-            for _, _, _, hashes, counts in phrase_counts(texts, group.encode(), longest):
-                yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts})
-
-    # Shares of a third each add up to one, so the lowered supports miss nothing, whatever the shards really hold.
-    support = -(-min_count // SHARDS)
-    candidates = (
-        rows.mapInArrow(mine, "hash long, count long")
-        .groupBy((F.spark_partition_id() % SHARDS).alias("shard"), "hash")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= support)
-    )
-    marked = df.sparkSession.sparkContext.broadcast(_marks(candidates))
+            distinct, words = _words(texts, upto)
+            for length, _, hashes in _occurrences(distinct, words, group.encode(), upto, marked, shared and shared.value):
+                if length > marked:
+                    _, place, counts = _distinct(hashes.view(np.int64))
+                    yield pa.record_batch({"hash": hashes[place].view(np.int64), "count": counts})
+
+    # Words and pairs are mined together; longer phrases, one word at a time, of what was found before.
+    shared = None
+    for upto in range(min(2, longest), longest + 1):
+        found = (
+            rows.mapInArrow(mine, "hash long, count long")
+            .groupBy((F.spark_partition_id() % SHARDS).alias("shard"), "hash")
+            .agg(F.sum("count").alias("count"))
+            .where(F.col("count") >= support)
+        )
+        marks = _marks(found) if marks is None else marks | _marks(found)
+        shared, marked = df.sparkSession.sparkContext.broadcast(marks), upto
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = marked.value
         for group, texts in _slices(batches):
-            for tokens, length, places, hashes, counts in phrase_counts(texts, group.encode(), longest):
-                bit = (hashes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-                likely = np.flatnonzero(marks[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1))
-                phrases = [b" ".join(tokens[at : at + length]).decode() for at in places[likely].tolist()]
-                found = {"words": [length] * len(likely), "phrase": phrases, "count": counts[likely].tolist()}
-                if length == 1:
-                    found = {"words": [0, *found["words"]], "phrase": [None, *phrases], "count": [int(counts.sum()), *found["count"]]}
-                lang_of_all = pa.array([group] * len(found["words"]), pa.string())
-                yield pa.record_batch(
-                    [lang_of_all, pa.array(found["words"], pa.int32()), pa.array(found["phrase"], pa.string()), pa.array(found["count"], pa.int64())],
-                    ["lang", "words", "phrase", "count"],
-                )
+            distinct, words = _words(texts, longest)
+            parts = [(0, pa.array([None], pa.string()), np.array([np.count_nonzero(words)]))]
+            for length, places, _ in _occurrences(distinct, words, group.encode(), longest, longest, shared.value):
+                # Told apart by their words, not by hashes.
+                numbers = words[places]
+                for nth in range(1, length):
+                    numbers = _distinct(numbers)[0] * np.int64(len(distinct)) + words[places + nth]
+                _, place, counts = _distinct(numbers)
+                spelt = (distinct.take(pa.array(words[places[place] + nth])) for nth in range(length))
+                parts.append((length, pc.binary_join_element_wise(*spelt, pa.scalar(b" ", distinct.type)).cast(pa.string()), counts))
+            for length, phrases, counts in parts:
+                same = [pa.array([value], kind).take(pa.array(np.zeros(len(counts), np.int64))) for value, kind in ((group, pa.string()), (length, pa.int32()))]
+                yield pa.record_batch([*same, phrases, pa.array(counts)], ["lang", "words", "phrase", "count"])
 
     return (
         rows.mapInArrow(count, "lang string, words int, phrase string, count long")
