@@ -22,6 +22,16 @@ FOLLOW_EDGES = T.StructType(
     ]
 )
 
+UNFOLLOWS = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("follower_id", T.StringType()),
+        T.StructField("unfollowed_at", T.TimestampType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("source_file", T.StringType()),
+    ]
+)
+
 FOLLOW_LINES = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -52,6 +62,7 @@ PARTIAL_COUNTS = T.StructType(
 
 SCHEMAS = {
     "follow_edges": FOLLOW_EDGES,
+    "unfollows": UNFOLLOWS,
     "follow_lines": FOLLOW_LINES,
     "corpus_lines": CORPUS_LINES,
     "partial_sets": PARTIAL_SETS,
