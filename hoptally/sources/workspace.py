@@ -47,3 +47,37 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Intermediates:
+    """Tables that a job of several rounds stores for itself; they are removed when it ends.
+
+    Use it as a context manager. A table stored under the purpose of an
+    earlier one replaces it as soon as it is written. Only folders that this
+    object made are removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def __enter__(self) -> Intermediates:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for purpose in list(self._paths):
+            self._remove(self._paths.pop(purpose))
+
+    def _remove(self, path: str) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def store(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write ``df`` once and return a scan of the table, which lasts until the purpose is used again."""
+        path = fresh_dir(self._spark, purpose)
+        df.write.parquet(path)
+        earlier = self._paths.get(purpose)
+        self._paths[purpose] = path
+        if earlier:
+            self._remove(earlier)
+        return self._spark.read.schema(df.schema).parquet(path)
