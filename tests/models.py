@@ -36,6 +36,21 @@ def reach_within(pairs, k):
     return out
 
 
+def closure_sets(pairs):
+    """Everyone whom a chain of edges leads to from each user, by depth-first search."""
+    f = follower_map(pairs)
+    out = {}
+    for u in f:
+        seen, waiting = set(), list(f[u])
+        while waiting:
+            w = waiting.pop()
+            if w not in seen:
+                seen.add(w)
+                waiting.extend(f.get(w, ()))
+        out[u] = seen
+    return out
+
+
 def closure(pairs):
     """Audience size and depth of every user with a follower, by breadth-first search."""
     f = follower_map(pairs)
