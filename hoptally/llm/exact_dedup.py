@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.llm.numbering import one_of_each, repeats
 from hoptally.sources.workspace import materialize
 
 # Groups that the copies of one text are spread over before they are combined for good.
@@ -79,6 +80,10 @@ def _told_apart(rows: DataFrame, groups: DataFrame, shared: DataFrame) -> DataFr
 
 
 def drop_duplicates(df: DataFrame, key: str, text: str) -> DataFrame:
-    """The rows of ``df`` that stay when one row of each group of equal texts is kept."""
+    """The rows of ``df`` that stay when one row of each group of equal texts is kept, also where keys repeat."""
+    if repeats(df, key):
+        return one_of_each(
+            df, key, True, lambda rows, number: duplicate_groups(rows, number, text).withColumnRenamed("keep_id", "group")
+        )
     kept = duplicate_groups(df, key, text).where("kept").select(key)
     return df.join(kept, df[key].eqNullSafe(kept[key]), "left_semi")

@@ -91,13 +91,17 @@ def mix(
     budget is as large as the input. Null levels are nodes of their own, named
     ``""`` in ``weights``. A row is taken once for each epoch, so rows repeat where a source is
     small for its weight. The order within a leaf hashes ``key``; rows that share a key stand next to
-    each other in an order of their content's hash.
+    each other in an order of their content's hash. An existing column ``mix_epoch`` is replaced.
     """
     names = [f"mix_level_{i}" for i in range(len(levels))]
     place = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
-    rows = df.withColumns(
-        {n: F.coalesce(c.cast("string"), F.lit("")) for n, c in zip(names, levels.values())}
-        | {"mix_tokens": F.greatest(tokens.cast("long"), F.lit(1)), "mix_place": place}
+    # The input's columns travel together, so that their names can't clash with those used here.
+    kept = [c for c in df.columns if c.lower() != "mix_epoch"]
+    rows = df.select(
+        F.struct(*kept).alias("row"),
+        *(F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values())),
+        F.greatest(tokens.cast("long"), F.lit(1)).alias("mix_tokens"),
+        place.alias("mix_place"),
     ).withColumn("mix_slice", F.pmod("mix_place", F.lit(SLICES)))
     slices = materialize(
         rows.groupBy(*names, "mix_slice").agg(F.sum("mix_tokens").alias("slice_tokens")), "leaf-slices"
@@ -123,12 +127,12 @@ def mix(
     given = rows.join(ends, names)
     epochs = F.col("whole_epochs") + (F.col("mix_slice") < F.col("last_slice")).cast("int")
     sure = given.where(epochs > 0).withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-    in_order = Window.partitionBy(*names).orderBy("mix_place", key, F.xxhash64(*df.columns))
+    in_order = Window.partitionBy(*names).orderBy("mix_place", F.col("row")[key], F.xxhash64("row"))
     cut = (
         given.where("mix_slice = last_slice")
         .withColumn("mix_upto", F.sum("mix_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("mix_upto") <= F.col("rest"))
         .withColumn("mix_epoch", F.col("whole_epochs"))
     )
-    columns = [*df.columns, "mix_epoch"]
+    columns = ["row.*", "mix_epoch"]
     return sure.select(columns).unionByName(cut.select(columns))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -66,3 +66,27 @@ def number_in_groups(df: DataFrame, group: str, position: str) -> DataFrame:
         *(numbered[c] for c in df.columns if c.lower() != position.lower()),
         (numbered[nth_in_task] + offsets["rows_before"]).alias(position),
     )
+
+
+def one_of_each(df: DataFrame, key: str, largest: bool, groups_by: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """One row of ``df`` for each group: that of the largest or smallest ``key``, null last, and any one of those that share it.
+
+    Keys may repeat, so rows are stored with numbers of their own. ``groups_by`` takes
+    these rows and the name of their number, and returns it with the ``group`` of each row.
+    """
+    number = unused_name(df, "row")
+    rows = materialize(df.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = groups_by(rows, number).select(F.col(number).alias("number"), "group")
+    known = F.col("key").isNotNull() if largest else F.col("key").isNull()
+    best = (F.max if largest else F.min)(F.struct(known, "key", "number"))["number"]
+    chosen = (
+        groups.join(rows.select(F.col(number).alias("number"), F.col(key).alias("key")), "number")
+        .groupBy("group")
+        .agg(best.alias("chosen"))
+    )
+    return rows.join(chosen, rows[number] == chosen["chosen"], "left_semi").drop(number)
+
+
+def repeats(df: DataFrame, key: str) -> bool:
+    """Whether any two rows share a ``key``."""
+    return not df.groupBy(key).count().where("count > 1").isEmpty()

@@ -191,10 +191,14 @@ def train(df: DataFrame, labels: DataFrame, key: str, text: str, label: str) ->
                 [pa.array(values.tolist(), pa.list_(pa.float64())), batch.column(1)], names=["features", "target"]
             )
 
+    texts = df.select(F.col(key).alias("labelled"), F.col(text).cast("binary").alias("text"))
     rows = (
-        df.join(F.broadcast(chosen), df[key] == chosen["labelled"])
-        .select(df[text].cast("binary"), "target")
+        texts.join(F.broadcast(chosen), "labelled")
+        .select("text", "target")
         .mapInArrow(measure, "features array<double>, target double")
+        # Repeated keys can't make more of them.
+        .orderBy(F.xxhash64("features", "target"))
+        .limit(TRAINING_ROWS)
         .toArrow()
     )
     features = np.array(rows.column("features").to_pylist()).reshape(-1, len(FEATURES))

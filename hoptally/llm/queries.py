@@ -120,7 +120,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without byte strings of 400 or more that occur again."""
     kept = repeated_text.without_repeats(table(spark, tables_dir, "documents"), "doc_id", "text")
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut may leave part of a character, which a string can't hold.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text")
+    )
 
 
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.llm.numbering import one_of_each, repeats
 from hoptally.operators.components import component_roots
 from hoptally.sources.workspace import materialize
 
@@ -195,7 +196,14 @@ def near_duplicates(
 def keep_one_of_each(
     df: DataFrame, key: str, text: str, shingle_words: int = 3, radius: int = 3
 ) -> DataFrame:
-    """The rows of ``df`` whose key is the smallest of their near-duplicate component."""
+    """One row of each near-duplicate component of ``df``, that of the smallest key, also where keys repeat."""
+    if repeats(df, key):
+        return one_of_each(
+            df,
+            key,
+            False,
+            lambda rows, number: near_duplicates(rows, number, text, shingle_words, radius).withColumnRenamed("component_id", "group"),
+        )
     found = near_duplicates(df, key, text, shingle_words, radius)
     kept = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(key)
     return df.join(kept, df[key].eqNullSafe(kept[key]), "left_semi")

@@ -188,9 +188,8 @@ def test_token_ids_match_the_tokenizer_file():
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     encoder = TokenEncoder(rank_file())
-    for text in ["", " ", "a  b", "x\n\n y", "it's 12 o'clock  now ", "<|endoftext|>", *_texts(7, 10)]:
+    for text in ["", " ", "a  b", "x\n\n y", "it's 12 o'clock  now ", "<|endoftext|>", "a <|endoftext|>  b<|endoftext|>", *_texts(7, 10)]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
