@@ -45,17 +45,31 @@ MARGIN_NAMES = frozenset(
 # Nothing inside these is the page's own article, not even an article element.
 CLOSED_NAMES = frozenset("comment comments discussion disqus recommended related replies respond".split())
 
-INSIDE, OUTSIDE = 4.0, -8.0
+# A name with one of these says what state an element is in or what it has, not what it is.
+STATE_WORDS = frozenset("closed disabled enabled has hidden is no not off on open ready visible with without".split())
+
+INSIDE, OUTSIDE, CLOSED = 4.0, -5.0, -14.0
+# What a block of a text's own adds: the more so, the longer it is, and the less of it is links.
 LINKED, LONG_TEXT = -6.0, 2.0
+# So many characters of plain text in one element outweigh a name that speaks against it.
+MUCH_TEXT, MUCH = 6.0, 2000
 NEXT_TO, SAME_PARENT = 0.6, 0.6
 
 
+def _names(said: list[str]) -> set[str]:
+    """The words that name an element in its class, id and role."""
+    words = (re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) for name in said)
+    return {word for name in words if not STATE_WORDS.intersection(name) for word in name}
+
+
 class _Blocks(HTMLParser):
     """Collects ``(text, verdict, parent)`` for each text block of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, float, int]] = []
+        # Characters outside links, by parent.
+        self.plain: dict[int, int] = {}
         # Tag, verdict so far, whether closed to content, hidden, in a link, number.
         self.open = [("", 0.0, False, False, False, 0)]
         self.parts: list[str] = []
@@ -68,6 +82,7 @@ class _Blocks(HTMLParser):
             _, verdict, _, _, _, parent = self.place
             verdict += LONG_TEXT * min(1.0, len(text) / 200) - 0.5 + LINKED * min(1.0, self.linked / len(text))
             self.blocks.append((text, verdict, parent))
+            self.plain[parent] = self.plain.get(parent, 0) + len(text) - self.linked
         self.parts, self.linked = [], 0
 
     def close(self) -> None:
@@ -97,13 +112,16 @@ class _Blocks(HTMLParser):
         _, verdict, closed, hidden, link, parent = self.open[-1]
         names = set()
         if tag not in ("html", "body"):
-            said = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", said).lower())) if said else names
+            names = _names([name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()])
         if names & CLOSED_NAMES or tag in ("nav", "aside", "footer"):
             closed = True
-        if closed or tag in MARGIN_TAGS or names & MARGIN_NAMES and tag not in CONTENT_TAGS or tag == "header" and verdict <= 0:
-            verdict = OUTSIDE
-        elif tag in CONTENT_TAGS or names & CONTENT_NAMES and verdict >= 0:
+        against, favour = names & MARGIN_NAMES, names & CONTENT_NAMES
+        if closed or tag in MARGIN_TAGS or tag == "header" and verdict <= 0:
+            verdict = CLOSED
+        elif against and tag not in CONTENT_TAGS and verdict > CLOSED:
+            # A name that speaks for both sides leaves the text to decide.
+            verdict = (INSIDE + OUTSIDE) / 2 if favour and verdict >= 0 else OUTSIDE
+        elif tag in CONTENT_TAGS or favour and verdict >= 0:
             verdict = INSIDE
         if tag in BLOCK_TAGS:
             self.elements += 1
@@ -136,30 +154,33 @@ def minimum_cut(verdicts: list[float], ties: dict[tuple[int, int], float]) -> li
     spare: list[dict[int, float]] = [{} for _ in verdicts]
     for (a, b), capacity in ties.items():
         spare[a][b] = spare[b][a] = spare[a].get(b, 0.0) + capacity
-    while True:
-        came_from = {i: i for i, s in enumerate(supply) if s > 1e-9}
-        queue, end = deque(came_from), None
-        while queue and end is None:
-            node = queue.popleft()
-            for other, capacity in spare[node].items():
-                if capacity > 1e-9 and other not in came_from:
-                    came_from[other] = node
-                    if supply[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:
-            break
-        path = [end]
-        while came_from[path[-1]] != path[-1]:
-            path.append(came_from[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(supply[path[-1]], -supply[end], *(spare[a][b] for a, b in steps))
-        supply[path[-1]] -= flow
-        supply[end] += flow
-        for a, b in steps:
-            spare[a][b] -= flow
-            spare[b][a] += flow
+    # Each node sends what it can to the nearest demand. Where none is left in reach, none comes into reach again.
+    closed: set[int] = set()
+    for source in range(len(supply)):
+        while supply[source] > 1e-9 and source not in closed:
+            came_from, queue, end = {source: source}, deque([source]), None
+            while queue and end is None:
+                node = queue.popleft()
+                for other, capacity in spare[node].items():
+                    if capacity > 1e-9 and other not in came_from and other not in closed:
+                        came_from[other] = node
+                        if supply[other] < -1e-9:
+                            end = other
+                            break
+                        queue.append(other)
+            if end is None:
+                closed.update(came_from)
+                break
+            path = [end]
+            while path[-1] != source:
+                path.append(came_from[path[-1]])
+            steps = list(zip(path[1:], path))
+            flow = min(supply[source], -supply[end], *(spare[a][b] for a, b in steps))
+            supply[source] -= flow
+            supply[end] += flow
+            for a, b in steps:
+                spare[a][b] -= flow
+                spare[b][a] += flow
     # Boilerplate is what can still pass flow on to a node with unmet demand.
     margin = [i for i, s in enumerate(supply) if s < -1e-9]
     outside = set(margin)
@@ -186,7 +207,8 @@ def main_text(html: str) -> str:
             pair = latest[parent], at
             ties[pair] = ties.get(pair, 0.0) + SAME_PARENT
         latest[parent] = at
-    content = minimum_cut([verdict for _, verdict, _ in parser.blocks], ties)
+    verdicts = [verdict + MUCH_TEXT * min(1.0, parser.plain[parent] / MUCH) for _, verdict, parent in parser.blocks]
+    content = minimum_cut(verdicts, ties)
     return "\n".join(text for (text, _, _), keep in zip(parser.blocks, content) if keep)
 
 
