@@ -29,7 +29,7 @@ from hoptally.llm.token_ids import TokenEncoder, rank_file
 # Ends every document.
 SEPARATOR = np.array([0], "<u4").tobytes()
 # Tokens sent on in one Arrow batch.
-BATCH_TOKENS = 4_000_000
+BATCH_TOKENS = 1_000_000
 
 # A filling: how many sequences have it, and the lengths in it.
 Filling = tuple[int, tuple[int, ...]]
