@@ -40,7 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents in pieces, each with its place in a training sequence."""
     pieces = packing.token_pieces(docs, "doc_id", "text", queries.SEQUENCE_TOKENS)
-    return packing.pack(pieces, "length", queries.SEQUENCE_TOKENS)
+    # Stored first, so that no task encodes and numbers at once, in two Python processes.
+    return packing.pack(materialize(pieces, "token-pieces"), "length", queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
