@@ -61,6 +61,8 @@ def number_in_groups(df: DataFrame, group: str, position: str) -> DataFrame:
         F.col(task_id).alias("by_task"),
         F.coalesce(F.sum("rows_here").over(before), F.lit(0)).alias("rows_before"),
     )
+    # Stored, so that Spark knows their size and sends them to all tasks while they are few; then no rows are shuffled.
+    offsets = materialize(offsets, "row-offsets")
     same = (numbered[group] == offsets["in_group"]) & (numbered[task_id] == offsets["by_task"])
     return numbered.join(offsets, same).select(
         *(numbered[c] for c in df.columns if c.lower() != position.lower()),
