@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.llm.numbering import number_in_groups, unused_name
-from hoptally.llm.token_ids import TokenEncoder, rank_file
+from hoptally.llm.token_ids import rank_file, token_encoder
 
 # Ends every document.
 SEPARATOR = np.array([0], "<u4").tobytes()
@@ -47,7 +47,7 @@ def token_pieces(
     path = rank_file(tokenizer_dir)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(path)
+        encoder = token_encoder(path)
         for batch in batches:
             rows, tokens = [], 0
             for at, text in enumerate(batch.column(1)):

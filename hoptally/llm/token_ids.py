@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import cache
 
 import tiktoken
 
@@ -40,3 +41,9 @@ class TokenEncoder:
         """The ids of ``text`` as bytes, four per id."""
         encoding = self._any if ADJACENT_SPACE.search(text) else self._single
         return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+
+@cache
+def token_encoder(path: str) -> TokenEncoder:
+    """The encoder for the rank file at ``path``, one for each worker process."""
+    return TokenEncoder(path)
