@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hoptally.functions import edge_fields, line_pieces
 from hoptally.operators import edges as E
+from hoptally.operators import associations as A
 from hoptally.operators import text as X
 from hoptally.operators.relational import ascending, number_in_order, top_k
 from hoptally.sources import (
@@ -42,6 +43,11 @@ def word_bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.bigram_counts(_corpus(spark, tables_dir))
 
 
+def word_associations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The words that most keep each corpus word company, beyond what chance explains."""
+    return A.word_associations(_corpus(spark, tables_dir), k)
+
+
 def top_words_by_collection(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each corpus collection's k most frequent tokens."""
     return X.top_words_by_collection(_corpus(spark, tables_dir), k)
@@ -289,3 +295,23 @@ w AS (
 SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY weight DESC, word) AS INTEGER) AS rank,
   word, word_count, files, weight
 FROM w QUALIFY rank <= 10"""
+
+WORD_ASSOCIATIONS_SQL = """
+WITH t AS (
+  SELECT line_id, regexp_extract_all(value, '[^ \\t\\n\\r\\f]+') AS w FROM corpus_lines WHERE value IS NOT NULL
+),
+o AS (SELECT line_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM t),
+near AS (
+  SELECT x.word, y.word AS associate, count(*) AS near_count
+  FROM o x JOIN (SELECT line_id, word, place, unnest([-5, -4, -3, -2, -1, 1, 2, 3, 4, 5]) AS away FROM o) y
+    ON x.line_id = y.line_id AND x.place = y.place + y.away
+  GROUP BY ALL
+),
+r AS (SELECT word, sum(near_count)::DOUBLE AS total FROM near GROUP BY 1),
+s AS (
+  SELECT n.*, round((near_count - a.total * b.total / (SELECT sum(total) FROM r)) / sqrt(near_count), 6) AS strength
+  FROM near n JOIN r a USING (word) JOIN r b ON b.word = associate WHERE n.word <> associate
+)
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY strength DESC, associate) AS rank, associate, near_count, strength
+FROM s WHERE strength > 0
+QUALIFY rank <= 5"""

@@ -10,6 +10,7 @@ from made_frames import edges_df
 from models import closure_sets
 
 from hoptally.operators.communities import communities
+from hoptally.operators.cores import core_numbers
 from hoptally.operators.strong_components import strong_components
 from hoptally.operators.triangles import user_clustering
 from hoptally.sources.workspace import shared_dir
@@ -82,3 +83,32 @@ def test_triangles_with_one_very_large_hub(spark):
             want[u] = (len(circle), closed, closed / (len(circle) * (len(circle) - 1) / 2))
     got = {r.user_id: (r.linked_users, r.triangles, r.clustering) for r in user_clustering(edges_df(spark, pairs)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("links_per_part", [10, 1_000_000])
+def test_core_numbers_equal_peeling(spark, links_per_part):
+    rng = random.Random(11)
+    users = [f"u{i:03}" for i in range(150)]
+    pairs = [(rng.choice(users), rng.choice(users)) for _ in range(500)] + [(u, "hub") for u in users]
+    # A dense group, a chain that ends in it, repeats, a mutual follow, a self-follow only, no edge.
+    dense = [f"d{i}" for i in range(12)]
+    pairs += [(a, b) for a in dense for b in dense if a <= b] + [(f"c{i}", f"c{i + 1}") for i in range(8)] + [("c8", "d0")]
+    pairs += pairs[:40] + [("d1", "d0"), ("self", "self"), ("x", None)]
+    near = {x: set() for pair in pairs if None not in pair for x in pair}
+    for a, b in pairs:
+        if b is not None and a != b:
+            near[a].add(b)
+            near[b].add(a)
+    want, left, k = {}, {u: set(v) for u, v in near.items()}, 0
+    while left:
+        user = min(left, key=lambda u: len(left[u]))
+        k = want[user] = max(k, len(left[user]))
+        for other in left.pop(user):
+            left[other].discard(user)
+    before = _left_behind(spark)
+    assert {r.user_id: r.core for r in core_numbers(edges_df(spark, pairs), links_per_part).collect()} == want
+    assert {name.rsplit("-", 1)[0] for name in _left_behind(spark) - before} == {"follow-cores"}
+
+
+def test_no_edges_give_no_cores(spark):
+    assert core_numbers(edges_df(spark, [("x", None)])).collect() == []
