@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from made_frames import lines_df
 
+from hoptally.operators.associations import word_associations
 from hoptally.operators import text as X
 
 # Made-up text exercising every separator rule: tabs, runs of spaces, form feed, CRLF,
@@ -121,3 +122,12 @@ def test_top_words_by_collection_ranks_within_each_collection(spark):
         ("news", "a", 2, 2),
         ("news", "c", 3, 1),
     ]
+
+
+def test_associations_of_a_pair_that_always_meets(spark):
+    # "a b" far from everything else; "c" only beside itself; null and empty values.
+    lines = lines_df(spark, ["a b", "a b", "c c", "x", "", None])
+    got = {(r.word, r.associate): (r.rank, r.near_count, r.strength) for r in word_associations(lines).collect()}
+    # 2 pairs of 6 in each order, where chance gives 2 * 2 / 6.
+    assert got == {pair: (1, 2, round((2 - 4 / 6) / 2**0.5, 6)) for pair in (("a", "b"), ("b", "a"))}
+    assert word_associations(lines_df(spark, [None])).collect() == []
