@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from made_frames import edges_df
 
 import models
 from hoptally.operators import graph as G
+from hoptally.operators import reach_blocks
 from hoptally.operators.relational import union_sets
 
 GRAPHS = {
@@ -228,3 +230,27 @@ def test_reach_within_groups_never_crosses_groups_and_salts_hubs(spark):
     for kwargs in [{}, {"paths_per_task": 50}]:
         got = {(r.source_file, r.user_id): r.reach for r in G.reach_counts_within(df, "source_file", **kwargs).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("reach", [G.two_hop_reach, G.reach_counts, G.reach_pairs, G.reach_breakdown, G.reach_histogram, G.top_reach])
+def test_reach_is_made_in_blocks_and_not_by_joining_paths(spark, reach, capsys):
+    pairs = random_pairs(8)
+    found = reach(edges_df(spark, pairs))
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(map(tuple, reach(edges_df(spark, pairs), paths_per_task=20).collect())) == sorted(map(tuple, found.collect()))
+
+
+def test_a_block_expands_few_paths_at_a_time(monkeypatch):
+    rng = np.random.default_rng(5)
+    user, follower = np.unique(rng.integers(1, 30, (2, 200)), axis=1).astype(np.int32)
+    since = rng.integers(0, 4, len(user)).astype(np.int32)
+    want = {}
+    for u, w, at in zip(user, follower, since):
+        for x, first in [(u, at), *((x, max(first, at)) for x, v, first in zip(user, follower, since) if v == u)]:
+            want[x, w] = min(first, want.get((x, w), first))
+    edges = np.stack((user, follower, since))
+    monkeypatch.setattr(reach_blocks, "PATHS_AT_ONCE", 7)
+    pieces = list(reach_blocks._distinct_pairs(edges, edges, 2))
+    assert len(pieces) > 5 and len({u for piece in pieces for u in set(piece[0])}) == sum(len(set(piece[0])) for piece in pieces)
+    assert {(u, w): at for piece in pieces for u, w, at in zip(*piece)} == want
