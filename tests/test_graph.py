@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -163,6 +164,23 @@ def test_follow_suggestions_rank_by_paths(spark):
     assert sorted(got) == [("g1", 1, "e", 1), ("g1", 2, "g2", 1), ("x", 1, "c", 2), ("x", 2, "d", 1)]
 
 
+def test_follow_suggestions_are_counted_in_blocks(spark, capsys):
+    pairs = random_pairs(9) + [("n1", "n1"), ("n2", None)]
+    follows = {}
+    for u, x in set(pairs) - {("n2", None)}:
+        follows.setdefault(x, set()).add(u)
+    want = []
+    for x, followed in follows.items():
+        paths = Counter(c for g in followed for c in follows.get(g, ()) if c != x and c not in followed)
+        best = sorted(paths, key=lambda c: (-paths[c], c.encode()))[:3]
+        want += [(x, rank, c, paths[c]) for rank, c in enumerate(best, 1)]
+    for blocks in ({}, {"paths_per_task": 20}):
+        found = G.follow_suggestions(edges_df(spark, pairs), k=3, **blocks)
+        found.explain()
+        assert "Join" not in capsys.readouterr().out
+        assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
 def test_mutual_self_and_follow_back(spark):
     pairs = [("a", "b"), ("b", "a"), ("b", "a"), ("c", "c"), ("c", "a"), ("a", "c")]
     df = edges_df(spark, pairs)
@@ -254,3 +272,16 @@ def test_a_block_expands_few_paths_at_a_time(monkeypatch):
     pieces = list(reach_blocks._distinct_pairs(edges, edges, 2))
     assert len(pieces) > 5 and len({u for piece in pieces for u in set(piece[0])}) == sum(len(set(piece[0])) for piece in pieces)
     assert {(u, w): at for piece in pieces for u, w, at in zip(*piece)} == want
+
+
+def test_paths_are_counted_across_pieces(monkeypatch):
+    rng = np.random.default_rng(6)
+    user, follower = np.unique(rng.integers(1, 12, (2, 90)), axis=1).astype(np.int32)
+    want = Counter((u, w, 0) for u, w in zip(user, follower))
+    want.update((u, w, 1) for u, v in zip(user, follower) for x, w in zip(user, follower) if x == v)
+    second = np.zeros_like(user)
+    monkeypatch.setattr(reach_blocks, "PATHS_AT_ONCE", 7)
+    pieces = list(reach_blocks._counted_pairs(np.stack((user, follower, second + 1)), np.stack((user, follower, second)), 1))
+    rows = [row for piece in pieces for row in zip(*piece)]
+    assert len(pieces) > 5 and len(rows) == len(want)
+    assert {(u, w, at): paths for u, w, at, paths in rows} == want
