@@ -148,6 +148,29 @@ def test_seed_users_add_the_most_new_members(spark):
     assert G.reach_seed_users(edges_df(spark, [("a", None)])).collect() == []
 
 
+@pytest.mark.parametrize("room", [1 << 20, 16, 0])
+def test_paths_through_crowded_accounts_are_not_listed(monkeypatch, room):
+    rng = np.random.default_rng(5)
+    hub = np.stack([np.zeros(90, int), np.arange(10, 100)])
+    edges = np.unique(np.concatenate([rng.integers(0, 100, (2, 300)), hub, hub[::-1, :40], [[1], [1]]], axis=1), axis=1)
+    numbered = np.concatenate([edges, np.zeros((1, edges.shape[1]), int)]).astype(np.int32)
+    listed = []
+
+    def distinct_pairs(by_user, by_member, bits, listing=reach_blocks._distinct_pairs):
+        listed.append(by_member)
+        return listing(by_user, by_member, bits)
+
+    for name, value in {"PATHS_PER_JOIN": 5, "PATHS_AT_ONCE": 50, "CROWD_BYTES": room, "_distinct_pairs": distinct_pairs}.items():
+        monkeypatch.setattr(reach_blocks, name, value)
+    got = {}
+    for rows in reach_blocks._member_counts(numbered, numbered.copy(), 0):
+        got |= {u: (size, direct) for u, size, _, direct in zip(*(column.tolist() for column in rows))}
+    pairs = [tuple(edge) for edge in edges.T.tolist()]
+    followers = models.follower_map(pairs)
+    assert got == {u: (len(members), len(followers[u])) for u, members in models.reach_sets(pairs).items()}
+    assert (0 in listed[0][0]) == (room == 0)
+
+
 def test_top_reach_ladder_and_ties(spark):
     ladder = [(f"u{i:02d}", f"f{j}") for i in range(1, 13) for j in range(i)]
     got = [(r.user_id, r.reach, r.rank) for r in G.top_reach(edges_df(spark, ladder)).orderBy("rank").collect()]
