@@ -59,6 +59,12 @@ def test_collocations_match_plain_counts(spark, longest, min_count):
     assert {tuple(r) for r in got.collect()} == _collocations(rows, longest, min_count, 50, 20)
 
 
+def test_phrases_of_a_language_are_ranked_in_parts_first(spark):
+    df = spark.createDataFrame([("one two " * 20, "en")], "text string, lang string")
+    plan = phrases.collocations(df, "text", "lang", best=2000)._jdf.queryExecution().optimizedPlan().toString()
+    rankings = re.findall(r"row_number\(\) windowspecdefinition\(lang#\d+, (\w+)", plan)
+    assert sorted(rankings) == ["part", "score"]
+
 
 def test_no_phrases_in_an_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], ODD_SCHEMA), "text", "lang").collect() == []
